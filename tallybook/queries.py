@@ -10,9 +10,11 @@ checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallybook.operators import cleaning, feeds, integrity, matching, scoring
 from tallybook.operators.load import load_exports
-from tallybook.plans import reports
+from tallybook.plans import reports, sales
 from tallybook.schema import Tables
 from tallybook.sources import read_raw_exports
 
@@ -113,3 +115,130 @@ def product_vendor_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def products_stocked_before(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.products_stocked_before(published(spark, source_dir), reports.DEFAULT_YEAR)
+
+
+def _raw(spark: SparkSession, source_dir: str) -> Tables:
+    return read_raw_exports(spark, source_dir)
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null counts of required columns over all raw rows."""
+    return integrity.check_not_null(_raw(spark, source_dir))
+
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key values held by more than one raw row."""
+    return integrity.check_primary_keys(_raw(spark, source_dir))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw child key values without a parent row."""
+    return integrity.check_foreign_keys(_raw(spark, source_dir))
+
+
+def check_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw values too long for their column or not convertible to their type."""
+    return integrity.check_column_types(_raw(spark, source_dir))
+
+
+def blank_cells_to_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cells of the customer and product exports that the cleaning turns into nulls."""
+    raw = _raw(spark, source_dir)
+    return cleaning.blank_cells_to_null({"buyer": raw.buyer, "product": raw.product})[1]
+
+
+def rejection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and current versions rejected by the loads, per table and reason."""
+    quarantine = load_exports(_raw(spark, source_dir)).quarantine()
+    return quarantine.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def invoice_correction_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoices that arrived in more than one version and what changed."""
+    return feeds.invoice_correction_history(_raw(spark, source_dir).invoice)
+
+
+def duplicate_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact re-deliveries per arrival day in the invoice and line feeds."""
+    raw = _raw(spark, source_dir)
+    return feeds.duplicate_deliveries(raw.invoice, raw.inv_line)
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Histogram of days between sale date and first arrival of accepted invoices."""
+    raw = _raw(spark, source_dir)
+    return feeds.late_arrivals(raw.invoice, load_exports(raw).tables.invoice)
+
+
+def description_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product descriptions written in several case or accent forms."""
+    return matching.description_variants(_raw(spark, source_dir).product)
+
+
+def customer_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published buyers sharing a full name, as duplicate-account candidates."""
+    return matching.customer_name_collisions(published(spark, source_dir).buyer)
+
+
+def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.daily_sales(published(spark, source_dir))
+
+
+def monthly_customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.monthly_customer_sales(published(spark, source_dir))
+
+
+def product_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.product_sales_summary(published(spark, source_dir))
+
+
+def vendor_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.vendor_sales_summary(published(spark, source_dir))
+
+
+def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.top_products_by_revenue(published(spark, source_dir))
+
+
+def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.top_customers_by_revenue(published(spark, source_dir))
+
+
+def off_list_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.off_list_sales(published(spark, source_dir))
+
+
+def customer_purchase_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.customer_purchase_span(published(spark, source_dir))
+
+
+def invoice_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.invoice_size_histogram(published(spark, source_dir))
+
+
+def reorder_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.reorder_candidates(published(spark, source_dir))
+
+
+def unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.unsold_products(published(spark, source_dir))
+
+
+def stock_value_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.stock_value_by_vendor(published(spark, source_dir))
+
+
+def sales_by_buyer_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.sales_by_buyer_area(published(spark, source_dir))
+
+
+def customer_activity_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.customer_activity_by_year(published(spark, source_dir))
+
+
+def restock_needs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.restock_needs(published(spark, source_dir))
+
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scoring.rfm_scores(published(spark, source_dir))
