@@ -19,8 +19,9 @@ sort-merge join with skewed partitions split.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +33,38 @@ _REASON = "_reason"
 
 @dataclass(frozen=True)
 class Loaded:
-    """Result of one load: typed accepted rows and labelled quarantine rows."""
+    """Labelled candidates of one load; accepted rows and quarantine rows derive from them.
 
-    accepted: DataFrame
-    rejected: DataFrame
+    ``persisted()`` caches the labelled rows so that writing both the accepted table
+    and the quarantine computes the load once; a lost cached block is recomputed from
+    lineage.
+    """
+
+    table: str
+    labelled: DataFrame
+    columns: tuple[Column, ...]
+    key_text: Column
+    batch: Column | None = None
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.labelled.filter(F.col(_REASON).isNull()).select(*self.columns)
+
+    @property
+    def rejected(self) -> DataFrame:
+        batch = self.batch if self.batch is not None else F.lit(None).cast("timestamp")
+        return self.labelled.filter(F.col(_REASON).isNotNull()).select(
+            F.lit(self.table).alias("table_name"),
+            self.key_text.alias("key_text"),
+            F.col(_REASON).alias("reason"),
+            batch.alias("batch_ts"),
+        )
+
+    def persisted(self) -> "Loaded":
+        return replace(self, labelled=self.labelled.persist(StorageLevel.MEMORY_AND_DISK))
+
+    def unpersist(self) -> None:
+        self.labelled.unpersist()
 
 
 def _any(conds: list[Column]) -> Column:
@@ -47,26 +76,14 @@ def _any(conds: list[Column]) -> Column:
 
 def _first_reason(**checks: Column) -> Column:
     """The first reason whose check holds, in declaration order, else null."""
-    out = None
+    out = F.lit(None).cast("string")
     for reason, cond in reversed(list(checks.items())):
-        out = F.when(cond, F.lit(reason)).otherwise(out if out is not None else F.lit(None).cast("string"))
+        out = F.when(cond, F.lit(reason)).otherwise(out)
     return out
 
 
-def _too_long(spec_name: str, columns: list[str] | None = None) -> Column:
-    limits = RAW[spec_name].text_limits
-    return _any([F.length(F.col(c)) > F.lit(n) for c, n in limits.items() if columns is None or c in columns])
-
-
-def _split(labelled: DataFrame, table: str, columns: list[str], key_text: Column, batch: Column | None) -> Loaded:
-    accepted = labelled.filter(F.col(_REASON).isNull()).select(*columns)
-    rejected = labelled.filter(F.col(_REASON).isNotNull()).select(
-        F.lit(table).alias("table_name"),
-        key_text.alias("key_text"),
-        F.col(_REASON).alias("reason"),
-        (batch if batch is not None else F.lit(None).cast("timestamp")).alias("batch_ts"),
-    )
-    return Loaded(accepted, rejected)
+def _too_long(spec_name: str) -> Column:
+    return _any([F.length(F.col(c)) > F.lit(n) for c, n in RAW[spec_name].text_limits.items()])
 
 
 def latest_versions(raw: DataFrame, key: list[str], order: str = "batch_ts") -> DataFrame:
@@ -92,7 +109,7 @@ def load_buyers(raw: DataFrame) -> Loaded:
             too_long=_too_long("buyer"),
         ),
     )
-    return _split(labelled, "buyer", cols, F.col("cus_id").cast("string"), None)
+    return Loaded("buyer", labelled, tuple(F.col(c) for c in cols), F.col("cus_id").cast("string"))
 
 
 def load_vendors(raw: DataFrame) -> Loaded:
@@ -106,7 +123,7 @@ def load_vendors(raw: DataFrame) -> Loaded:
             too_long=_too_long("vendor"),
         ),
     )
-    return _split(labelled, "vendor", cols, F.col("vend_id").cast("string"), None)
+    return Loaded("vendor", labelled, tuple(F.col(c) for c in cols), F.col("vend_id").cast("string"))
 
 
 def load_products(raw: DataFrame, vendors: DataFrame) -> Loaded:
@@ -126,12 +143,9 @@ def load_products(raw: DataFrame, vendors: DataFrame) -> Loaded:
             unknown_parent=F.col("vend_id").isNotNull() & F.col("_vendor_ok").isNull(),
         ),
     )
-    out = [
-        F.col(c) if c not in ("stocking_date", "price") else F.col("_stocked" if c == "stocking_date" else "_price").alias(c)
-        for c in cols
-    ]
-    loaded = _split(labelled, "product", cols, F.col("prod_code"), None)
-    return Loaded(labelled.filter(F.col(_REASON).isNull()).select(*out), loaded.rejected)
+    renamed = {"stocking_date": "_stocked", "price": "_price"}
+    out = tuple(F.col(renamed[c]).alias(c) if c in renamed else F.col(c) for c in cols)
+    return Loaded("product", labelled, out, F.col("prod_code"))
 
 
 def load_invoices(raw: DataFrame, buyers: DataFrame) -> Loaded:
@@ -146,11 +160,8 @@ def load_invoices(raw: DataFrame, buyers: DataFrame) -> Loaded:
             unknown_parent=F.col("_buyer_ok").isNull(),
         ),
     )
-    accepted = labelled.filter(F.col(_REASON).isNull()).select(
-        "inv_number", "cus_id", F.col("_date").alias("inv_date"), "batch_ts"
-    )
-    rejected = _split(labelled, "invoice", ["inv_number"], F.col("inv_number").cast("string"), F.col("batch_ts")).rejected
-    return Loaded(accepted, rejected)
+    out = (F.col("inv_number"), F.col("cus_id"), F.col("_date").alias("inv_date"), F.col("batch_ts"))
+    return Loaded("invoice", labelled, out, F.col("inv_number").cast("string"), F.col("batch_ts"))
 
 
 def load_invoice_lines(raw: DataFrame, invoices: DataFrame, products: DataFrame) -> Loaded:
@@ -170,7 +181,7 @@ def load_invoice_lines(raw: DataFrame, invoices: DataFrame, products: DataFrame)
         ),
     )
     key_text = F.concat_ws("|", F.col("inv_number").cast("string"), F.col("line_number").cast("string"))
-    return _split(labelled, "inv_line", cols, key_text, F.col("batch_ts"))
+    return Loaded("inv_line", labelled, tuple(F.col(c) for c in cols), key_text, F.col("batch_ts"))
 
 
 @dataclass(frozen=True)

@@ -9,12 +9,14 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.operators import cleaning, feeds, integrity, matching, scoring
+from tallybook.operators import cascade, cleaning, feeds, integrity, matching, scoring
 from tallybook.operators.load import load_exports
-from tallybook.plans import reports, sales
+from tallybook.plans import publish, reports, sales, storage
 from tallybook.schema import Tables
 from tallybook.sources import read_raw_exports
 
@@ -242,3 +244,37 @@ def restock_needs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring.rfm_scores(published(spark, source_dir))
+
+
+# Namespace that the writing jobs publish into.
+NAMESPACE = "sales"
+
+
+def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load, check and publish the five exports as a new committed run; read-back counts."""
+    return publish.publish_tables(spark, _raw(spark, source_dir), storage.output_root(spark), NAMESPACE)
+
+
+def stage_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshot of one row per sold line with its invoice and product columns."""
+    return publish.store_purchase_snapshot(spark, published(spark, source_dir), storage.output_root(spark), NAMESPACE)
+
+
+def nightly_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish, write the seventeen reports to their folders, and count their rows."""
+    return publish.nightly_report_run(spark, _raw(spark, source_dir), storage.output_root(spark), NAMESPACE, storage.new_run_id())
+
+
+def cascade_delete(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delete buyers with a negative balance and vendors without previous order, with dependants.
+
+    The surviving tables are written as a new committed run of their own namespace;
+    the counts are read back from them.
+    """
+    before = published(spark, source_dir)
+    after = cascade.cascade_delete(before, F.col("balance") < 0, F.col("prev_order") == "N")
+    root, namespace, run = storage.output_root(spark), NAMESPACE + "_after_delete", storage.new_run_id()
+    for name, df in after.items():
+        df.write.mode("overwrite").parquet(os.path.join(storage.run_dir(root, namespace, run), name))
+    storage.commit(spark, root, namespace, run, [n for n, _ in after.items()])
+    return cascade.cascade_counts(before, publish.read_published(spark, root, namespace, run))

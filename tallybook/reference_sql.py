@@ -29,8 +29,12 @@ def available() -> list[str]:
     return sorted(p.stem for p in _ROOT.rglob("*.sql") if p != _PREFIX_FILE)
 
 
-def statement(name: str) -> str:
-    """The full SQL statement for the job ``name``, load rules included."""
-    body = _find(name).read_text()
+def with_load_rules(body: str) -> str:
+    """A statement over the published tables, prefixed with the load rules."""
     prefix = _PREFIX_FILE.read_text()
     return f"WITH\n{prefix}\nSELECT * FROM (\n{body.strip().rstrip(';')}\n) AS result"
+
+
+def statement(name: str) -> str:
+    """The full SQL statement for the job ``name``, load rules included."""
+    return with_load_rules(_find(name).read_text())
