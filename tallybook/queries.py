@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.operators import cascade, cleaning, feeds, integrity, matching, scoring
+from tallybook.operators import approx, basket, cascade, cleaning, feeds, forecast, integrity, matching, scoring, segments
 from tallybook.operators.load import load_exports
 from tallybook.plans import publish, reports, sales, storage
 from tallybook.schema import Tables
@@ -278,3 +278,39 @@ def cascade_delete(spark: SparkSession, source_dir: str) -> DataFrame:
         df.write.mode("overwrite").parquet(os.path.join(storage.run_dir(root, namespace, run), name))
     storage.commit(spark, root, namespace, run, [n for n, _ in after.items()])
     return cascade.cascade_counts(before, publish.read_published(spark, root, namespace, run))
+
+
+def approx_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_buyers(published(spark, source_dir))
+
+
+def approx_daily_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_daily_buyers(published(spark, source_dir))
+
+
+def approx_invoice_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_invoice_total_quantiles(published(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_products(published(spark, source_dir))
+
+
+def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return basket.frequent_itemsets(published(spark, source_dir))
+
+
+def frequent_product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return basket.frequent_product_pairs(published(spark, source_dir))
+
+
+def co_purchase_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return basket.co_purchase_components(published(spark, source_dir))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.demand_forecast(published(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.customer_segments(published(spark, source_dir))
