@@ -19,6 +19,7 @@ from tallybook.operators.load import load_exports
 from tallybook.plans import publish, reports, sales, storage
 from tallybook.schema import Tables
 from tallybook.sources import read_raw_exports
+from tallybook.streaming import merge
 
 
 def published(spark: SparkSession, source_dir: str) -> Tables:
@@ -314,3 +315,14 @@ def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.customer_segments(published(spark, source_dir))
+
+
+def merge_line_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the arriving line batches in order to a merged line table; the merged table.
+
+    Each run works in a fresh namespace folder, so it applies every batch group.
+    """
+    raw = _raw(spark, source_dir)
+    t = published(spark, source_dir)
+    namespace = f"{NAMESPACE}_line_merge/{storage.new_run_id()}"
+    return merge.merge_line_batches(spark, raw.inv_line, t.invoice, t.product, storage.output_root(spark), namespace)
