@@ -76,3 +76,15 @@ def is_committed(spark: SparkSession, root: str, namespace: str, run: str) -> bo
 
 def read_table(spark: SparkSession, root: str, namespace: str, run: str, table: str) -> DataFrame:
     return spark.read.parquet(os.path.join(run_dir(root, namespace, run), table))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
+
+    Later steps that read the result several times then scan a file instead of
+    recomputing its lineage, and a lost executor costs a re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), "tallybook-materialized", f"{name}-{new_run_id()}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -10,10 +10,8 @@ from tallybook.schema import RAW, TABLE_NAMES, Tables
 
 
 def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw export, projected to its declared columns in declared order."""
-    spec = RAW[name]
-    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-    return df.select(*[df[c].cast(t).alias(c) for c, t in spec.columns])
+    """One raw export read with its declared schema (no footer inference), in declared order."""
+    return spark.read.schema(RAW[name].struct()).parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 def read_raw_exports(spark: SparkSession, folder: str) -> Tables:
