@@ -25,8 +25,8 @@ QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 
 def _buyer_lines(t: Tables) -> DataFrame:
-    per_invoice = t.inv_line.select("inv_number", "prod_code").distinct()
-    return per_invoice.join(t.invoice.select("inv_number", "cus_id", "inv_date"), "inv_number")
+    # No de-duplication first: the sketches ignore repeats, and a distinct would add a shuffle.
+    return t.inv_line.select("inv_number", "prod_code").join(t.invoice.select("inv_number", "cus_id"), "inv_number")
 
 
 def approx_distinct_buyers(t: Tables) -> DataFrame:
@@ -38,7 +38,7 @@ def approx_distinct_buyers(t: Tables) -> DataFrame:
 
 def approx_daily_buyers(t: Tables) -> DataFrame:
     """Estimated distinct buyers with lines per invoice date."""
-    invoices = t.inv_line.select("inv_number").distinct().join(t.invoice.select("inv_number", "cus_id", "inv_date"), "inv_number")
+    invoices = t.invoice.select("inv_number", "cus_id", "inv_date").join(t.inv_line.select("inv_number"), "inv_number", "left_semi")
     return invoices.groupBy("inv_date").agg(
         F.approx_count_distinct("cus_id", DISTINCT_RSD).cast("bigint").alias("buyers_est")
     )

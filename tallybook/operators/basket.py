@@ -5,7 +5,7 @@ Frequent sets come from Spark ML's parallel FP-growth, which counts items first,
 only frequent ones, and grows conditional trees per item group on the executors, so no
 candidate set that cannot be frequent is ever formed.  Clusters are connected
 components of the co-purchase graph, found by iterative minimum-label propagation over
-edge DataFrames with the labels written to the checkpoint folder every round.
+edge DataFrames with the labels written to the shared checkpoint folder every round.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.plans.storage import materialize
 from tallybook.schema import Tables
 
 
@@ -80,15 +81,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     Each round moves every node's label to the smallest label among its neighbours and
     itself; labels only decrease, and a round that changes nothing ends the loop.  The
-    labels of each round are checkpointed so that lineage and plans stay short.
+    labels of each round are written to the checkpoint folder, so lineage and plans stay
+    short and a lost executor costs one round.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
+    both = materialize(both, "co-purchase-edges")
+    labels = materialize(nodes.select(F.col("node"), F.col("node").alias("label")), "component-labels")
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
         best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        best = materialize(best, "component-labels")
         changed = best.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") < F.col("old")).limit(1).count()
-        labels = best.checkpoint()
+        labels = best
         if changed == 0:
             break
     return labels

@@ -219,3 +219,40 @@ def restock_needs(t: Tables, days: int = 90) -> DataFrame:
         .filter(F.col("recent_units") > F.col("onhand_units"))
         .select("prod_code", "onhand_units", "min_units", "recent_units")
     )
+
+
+def vendor_reorder_value(t: Tables) -> DataFrame:
+    """Per vendor (products without vendor as one group): what restocking to the reorder level costs.
+
+    Over products with ``onhand_units < min_units``: how many, the units short and the
+    value of those units at list price.
+    """
+    short = t.product.filter(F.col("onhand_units") < F.col("min_units")).withColumn(
+        "_short", F.col("min_units") - F.col("onhand_units")
+    )
+    return short.groupBy("vend_id").agg(
+        F.count(F.lit(1)).alias("products_short"),
+        F.sum("_short").cast("bigint").alias("units_short"),
+        F.sum(F.col("_short") * F.col("price")).cast("decimal(21,2)").alias("reorder_value"),
+    )
+
+
+# Age bands of customer balances, by days since the last invoice: (name, lowest day, highest day).
+AGE_BANDS = (("0-30", 0, 30), ("31-90", 31, 90), ("91-365", 91, 365), ("over-365", 366, None))
+
+
+def customer_balance_aging(t: Tables) -> DataFrame:
+    """Buyers with a non-zero balance, with days since their last invoice and an age band.
+
+    Days are counted to the latest published invoice date; buyers who never had an
+    invoice are in the band ``never``.
+    """
+    latest = t.invoice.select(F.max("inv_date")).scalar()
+    last = t.invoice.groupBy("cus_id").agg(F.max("inv_date").alias("last_invoice_date"))
+    owing = t.buyer.filter(F.col("balance") != 0).select("cus_id", "balance")
+    joined = owing.join(last, "cus_id", "left").withColumn("days", F.datediff(latest, F.col("last_invoice_date")))
+    band = F.lit("never")
+    for name, low, high in reversed(AGE_BANDS):
+        cond = F.col("days") >= low if high is None else F.col("days").between(low, high)
+        band = F.when(cond, F.lit(name)).otherwise(band)
+    return joined.select("cus_id", "balance", "last_invoice_date", F.col("days").cast("int").alias("days_since_invoice"), band.alias("age_band"))

@@ -326,3 +326,11 @@ def merge_line_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     t = published(spark, source_dir)
     namespace = f"{NAMESPACE}_line_merge/{storage.new_run_id()}"
     return merge.merge_line_batches(spark, raw.inv_line, t.invoice, t.product, storage.output_root(spark), namespace)
+
+
+def vendor_reorder_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.vendor_reorder_value(published(spark, source_dir))
+
+
+def customer_balance_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.customer_balance_aging(published(spark, source_dir))
