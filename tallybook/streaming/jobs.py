@@ -11,7 +11,6 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybook.functions import month_day_year
 from tallybook.plans import storage
