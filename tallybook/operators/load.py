@@ -87,8 +87,13 @@ def _too_long(spec_name: str) -> Column:
 
 
 def latest_versions(raw: DataFrame, key: list[str], order: str = "batch_ts") -> DataFrame:
-    """One row per key: the row of the latest arrival (copies within it are identical)."""
-    w = Window.partitionBy(*key).orderBy(F.col(order).desc())
+    """One row per key: the row of the latest arrival (copies within it are identical).
+
+    The remaining columns break ties, so the pick is the same in every task attempt
+    even if an arrival ever held two different rows for one key.
+    """
+    others = [F.col(c).asc_nulls_first() for c in sorted(raw.columns) if c not in key and c != order]
+    w = Window.partitionBy(*key).orderBy(F.col(order).desc(), *others)
     return raw.withColumn("_version_rank", F.row_number().over(w)).filter(F.col("_version_rank") == 1).drop("_version_rank")
 
 
