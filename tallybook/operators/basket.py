@@ -1,9 +1,10 @@
 """Market-basket analysis: frequent product sets, pairs and co-purchase clusters.
 
 A basket is the set of distinct products on one published invoice with lines.
-Frequent sets come from Spark ML's parallel FP-growth, which counts items first, keeps
-only frequent ones, and grows conditional trees per item group on the executors, so no
-candidate set that cannot be frequent is ever formed.  Clusters are connected
+Products below the support threshold are dropped before baskets are formed, so a
+basket array is bounded by the number of frequent products, not by invoice size.
+Frequent sets come from Spark ML's parallel FP-growth, which grows conditional trees
+per item group on the executors, so no candidate set that cannot be frequent is formed.  Clusters are connected
 components of the co-purchase graph, found by iterative minimum-label propagation over
 edge DataFrames with the labels written to the shared checkpoint folder every round.
 """
@@ -20,25 +21,45 @@ from tallybook.plans.storage import materialize
 from tallybook.schema import Tables
 
 
-def baskets(t: Tables) -> DataFrame:
-    """One row per invoice with lines: its distinct product codes."""
-    return t.inv_line.groupBy("inv_number").agg(F.array_distinct(F.collect_list("prod_code")).alias("items"))
+def basket_count(t: Tables) -> int:
+    """Number of baskets: published invoices with lines."""
+    return t.inv_line.select("inv_number").distinct().count()
 
 
-def _fp_growth(basket_df: DataFrame, min_count: int, total: int) -> DataFrame:
-    # FP-growth keeps sets with count >= ceil(minSupport * N); a support of min_count / N
-    # (nudged down against rounding) reproduces the absolute threshold exactly.
-    support = max((min_count - 0.5) / total, 0.0)
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(basket_df)
+def frequent_baskets(t: Tables, min_count: int) -> DataFrame:
+    """Baskets reduced to their frequent products (in at least ``min_count`` baskets).
+
+    A product in fewer baskets cannot be in any frequent set, so it is dropped before
+    baskets are formed.  Lines are first reduced to distinct (invoice, product) pairs,
+    and ``collect_set`` combines map-side, so a basket's array holds at most the
+    frequent products, however many lines its invoice has.
+    """
+    pairs = t.inv_line.select("inv_number", "prod_code").distinct()
+    frequent = pairs.groupBy("prod_code").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_count)
+    kept = pairs.join(frequent.select("prod_code"), "prod_code", "left_semi")
+    return kept.groupBy("inv_number").agg(F.collect_set("prod_code").alias("items"))
+
+
+def _fp_growth(t: Tables, min_count: int) -> DataFrame:
+    """All product sets in at least ``min_count`` baskets, with their basket counts."""
+    b = frequent_baskets(t, min_count)
+    rows = b.count()
+    if rows == 0:
+        return b.select(F.col("items"), F.lit(0).cast("bigint").alias("freq")).limit(0)
+    # FP-growth keeps sets with count >= ceil(minSupport * rows); a support of
+    # (min_count - 1/2) / rows reproduces the absolute threshold exactly.
+    support = (min_count - 0.5) / rows
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(b)
     return model.freqItemsets.filter(F.col("freq") >= min_count)
 
 
+def _min_count(share: float, total: int) -> int:
+    return max(1, math.ceil(share * total - 1e-9))
+
+
 def frequent_itemsets(t: Tables, min_share: float = 0.002) -> DataFrame:
     """Every product set contained in at least ``min_share`` of the baskets."""
-    b = baskets(t)
-    total = b.count()
-    min_count = max(1, math.ceil(min_share * total - 1e-9))
-    sets = _fp_growth(b, min_count, total)
+    sets = _fp_growth(t, _min_count(min_share, basket_count(t)))
     return sets.select(
         F.array_sort("items").alias("items"),
         F.size("items").cast("int").alias("size"),
@@ -48,10 +69,8 @@ def frequent_itemsets(t: Tables, min_share: float = 0.002) -> DataFrame:
 
 def frequent_product_pairs(t: Tables, min_share: float = 0.001) -> DataFrame:
     """Pairs a < b in at least ``min_share`` of baskets, with support and both confidences."""
-    b = baskets(t)
-    total = b.count()
-    min_count = max(1, math.ceil(min_share * total - 1e-9))
-    sets = _fp_growth(b, min_count, total)
+    total = basket_count(t)
+    sets = _fp_growth(t, _min_count(min_share, total))
     singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("n"))
     pairs = sets.filter(F.size("items") == 2).select(
         F.array_min("items").alias("prod_a"), F.array_max("items").alias("prod_b"), F.col("freq").alias("baskets")
@@ -70,9 +89,7 @@ def frequent_product_pairs(t: Tables, min_share: float = 0.001) -> DataFrame:
 
 def co_purchase_edges(t: Tables, min_invoices: int = 3) -> DataFrame:
     """Undirected edges a < b between products found together on at least ``min_invoices`` invoices."""
-    b = baskets(t)
-    total = b.count()
-    sets = _fp_growth(b, min_invoices, total) if total else b.limit(0).select(F.col("items"), F.lit(0).alias("freq"))
+    sets = _fp_growth(t, min_invoices)
     return sets.filter(F.size("items") == 2).select(F.array_min("items").alias("a"), F.array_max("items").alias("b"))
 
 
