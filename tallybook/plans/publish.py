@@ -27,7 +27,8 @@ QUARANTINE = "quarantine"
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    # Every path written here is new; an existing one is an error, never overwritten.
+    df.write.mode("errorifexists").parquet(path)
 
 
 def publish_tables(spark: SparkSession, raw: Tables, root: str, namespace: str, run: str | None = None) -> DataFrame:
@@ -38,8 +39,8 @@ def publish_tables(spark: SparkSession, raw: Tables, root: str, namespace: str,
     the three add up to the raw row count.  Re-running a committed ``run`` reuses it.
     """
     run = run or storage.new_run_id()
-    folder = storage.run_dir(root, namespace, run)
     if not storage.is_committed(spark, root, namespace, run):
+        folder = storage.new_attempt(root, namespace, run)
         quarantine_parts = []
 
         def step(loaded: L.Loaded) -> DataFrame:
@@ -58,12 +59,12 @@ def publish_tables(spark: SparkSession, raw: Tables, root: str, namespace: str,
         products = step(L.load_products(raw.product, vendors))
         invoices = step(L.load_invoices(raw.invoice, buyers))
         step(L.load_invoice_lines(raw.inv_line, invoices, products))
-        storage.commit(spark, root, namespace, run, list(TABLE_NAMES) + [QUARANTINE])
+        storage.commit(spark, root, namespace, run, folder, list(TABLE_NAMES) + [QUARANTINE])
     return publish_counts(spark, raw, root, namespace, run)
 
 
 def read_quarantine(spark: SparkSession, root: str, namespace: str, run: str) -> DataFrame:
-    q = spark.read.parquet(os.path.join(storage.run_dir(root, namespace, run), QUARANTINE))
+    q = storage.read_table(spark, root, namespace, run, QUARANTINE)
     return q.select("table_name", "key_text", "reason", "batch_ts")
 
 
@@ -99,10 +100,12 @@ def publish_counts(spark: SparkSession, raw: Tables, root: str, namespace: str,
 def register_tables(spark: SparkSession, root: str, namespace: str, run: str | None = None) -> None:
     """Expose a committed run in the session catalog as ``<namespace>.<table>``."""
     run = run or storage.latest_run(spark, root, namespace)
+    folder = storage.committed_path(spark, root, namespace, run)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     for name in list(TABLE_NAMES) + [QUARANTINE]:
+        # Dropping an external table entry leaves its files in place.
         spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-        spark.catalog.createTable(f"{namespace}.{name}", path=os.path.join(storage.run_dir(root, namespace, run), name), source="parquet")
+        spark.catalog.createTable(f"{namespace}.{name}", path=os.path.join(folder, name), source="parquet")
 
 
 def csv_ingest(spark: SparkSession, folder: str, root: str, namespace: str, run: str | None = None) -> DataFrame:
@@ -135,32 +138,40 @@ def store_purchase_snapshot(spark: SparkSession, t: Tables, root: str, namespace
 
 def write_report(df: DataFrame, path: str) -> None:
     """Write a report as delimited text with a header row, in its delivered order."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    df.write.mode("errorifexists").option("header", "true").csv(path)
 
 
 def nightly_report_run(spark: SparkSession, raw: Tables, root: str, namespace: str, run: str) -> DataFrame:
     """Publish, then write every report to its own folder; one row count per report.
 
     The run name keys the output: a rerun of the same run reuses its committed publish
-    and skips every report already logged as completed.  Spark's job commit moves a
-    report's files into place only when the whole write succeeds, and the report is
-    logged after that, so a failed write leaves no visible partial folder and is redone.
+    and skips every report already logged as completed, with the folder it was written
+    to.  Each invocation writes missing reports into a fresh attempt folder.  Spark's
+    job commit moves a report's files into place only when the whole write succeeds,
+    and the report is logged after that, so a failed write leaves no visible partial
+    report and is redone; nothing is overwritten or deleted.
     """
     publish_tables(spark, raw, root, namespace, run)
     tables = read_published(spark, root, namespace, run)
     report_root = os.path.join(root, namespace, "reports", run)
     done_log = os.path.join(report_root, "completed")
-    done = set()
+    # Reports of earlier attempts of this run: name -> folder (a few rows, one per report).
+    done = {}
     if storage.exists(spark, done_log):
-        done = {r[0] for r in spark.read.parquet(done_log).select("report_name").distinct().collect()}
+        done = dict(spark.read.parquet(done_log).select("report_name", "path").collect())
+    attempt = os.path.join(report_root, f"attempt-{storage.new_run_id()}")
     counts = []
     for name, job, params in reports.NIGHTLY_REPORTS:
-        path = os.path.join(report_root, name)
-        if name not in done:
-            write_report(job(tables, **params), path)
-            spark.range(1).select(F.lit(name).alias("report_name")).coalesce(1).write.mode("append").parquet(done_log)
+        report = job(tables, **params)
+        path = done.get(name)
+        if path is None:
+            path = os.path.join(attempt, name)
+            write_report(report, path)
+            spark.range(1).select(F.lit(name).alias("report_name"), F.lit(path).alias("path")).coalesce(1).write.mode(
+                "append"
+            ).parquet(done_log)
         counts.append(
-            spark.read.schema(_report_schema(job(tables, **params)))
+            spark.read.schema(_report_schema(report))
             .option("header", "true")
             .csv(path)
             .agg(F.count(F.lit(1)).alias("rows"))

@@ -1,10 +1,11 @@
 """Where jobs write, and how a group of written tables becomes visible at once.
 
-A job writes its tables under ``<root>/<namespace>/runs/<run>/`` and, only after every
-table is written, appends one row naming the run to ``<root>/<namespace>/commits``.
-Readers take the newest committed run, so a failed or half-written run is never seen,
-and the tables of one run become visible together.  Written data is never rewritten in
-place; a later run writes a new folder.
+A job writes its tables into a fresh attempt folder under
+``<root>/<namespace>/runs/<run>/`` and, only after every table is written, appends one
+row naming the run and that folder to ``<root>/<namespace>/commits``.  Readers take the
+newest committed run and its committed folder, so a failed or half-written attempt is
+never seen, and the tables of one run become visible together.  Nothing is overwritten
+or deleted: a retry writes a new attempt folder, a later run a new run folder.
 """
 
 from __future__ import annotations
@@ -40,6 +41,11 @@ def run_dir(root: str, namespace: str, run: str) -> str:
     return os.path.join(root, namespace, "runs", run)
 
 
+def new_attempt(root: str, namespace: str, run: str) -> str:
+    """A fresh folder for one attempt at writing a run; nothing is ever written twice."""
+    return os.path.join(run_dir(root, namespace, run), f"attempt-{new_run_id()}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a committed Parquet dataset is readable at ``path``."""
     try:
@@ -49,33 +55,46 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def commit(spark: SparkSession, root: str, namespace: str, run: str, tables: list[str]) -> None:
-    """Make a written run visible: append its commit row (one tiny Parquet file)."""
+def _commits(root: str, namespace: str) -> str:
+    return os.path.join(root, namespace, "commits")
+
+
+def commit(spark: SparkSession, root: str, namespace: str, run: str, attempt: str, tables: list[str]) -> None:
+    """Make a written attempt the visible version of ``run``: append its commit row."""
     row = spark.range(1).select(
         F.lit(run).alias("run"),
+        F.lit(attempt).alias("path"),
         F.current_timestamp().alias("committed_at"),
         F.lit(",".join(tables)).alias("tables"),
     )
-    row.coalesce(1).write.mode("append").parquet(os.path.join(root, namespace, "commits"))
+    row.coalesce(1).write.mode("append").parquet(_commits(root, namespace))
 
 
 def latest_run(spark: SparkSession, root: str, namespace: str) -> str | None:
     """Name of the newest committed run, or None."""
-    path = os.path.join(root, namespace, "commits")
-    if not exists(spark, path):
+    if not exists(spark, _commits(root, namespace)):
         return None
-    return spark.read.parquet(path).agg(F.max("run")).first()[0]
+    return spark.read.parquet(_commits(root, namespace)).agg(F.max("run")).first()[0]
+
+
+def committed_path(spark: SparkSession, root: str, namespace: str, run: str) -> str | None:
+    """Folder of the committed attempt of ``run`` (the latest commit wins), or None."""
+    if not exists(spark, _commits(root, namespace)):
+        return None
+    rows = spark.read.parquet(_commits(root, namespace)).filter(F.col("run") == run)
+    row = rows.agg(F.max_by("path", "committed_at")).first()
+    return row[0] if row else None
 
 
 def is_committed(spark: SparkSession, root: str, namespace: str, run: str) -> bool:
-    path = os.path.join(root, namespace, "commits")
-    if not exists(spark, path):
-        return False
-    return spark.read.parquet(path).filter(F.col("run") == run).limit(1).count() > 0
+    return committed_path(spark, root, namespace, run) is not None
 
 
 def read_table(spark: SparkSession, root: str, namespace: str, run: str, table: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(run_dir(root, namespace, run), table))
+    path = committed_path(spark, root, namespace, run)
+    if path is None:
+        raise FileNotFoundError(f"run {run} of {namespace} is not committed")
+    return spark.read.parquet(os.path.join(path, table))
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

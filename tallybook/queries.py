@@ -275,9 +275,10 @@ def cascade_delete(spark: SparkSession, source_dir: str) -> DataFrame:
     before = published(spark, source_dir)
     after = cascade.cascade_delete(before, F.col("balance") < 0, F.col("prev_order") == "N")
     root, namespace, run = storage.output_root(spark), NAMESPACE + "_after_delete", storage.new_run_id()
+    folder = storage.new_attempt(root, namespace, run)
     for name, df in after.items():
-        df.write.mode("overwrite").parquet(os.path.join(storage.run_dir(root, namespace, run), name))
-    storage.commit(spark, root, namespace, run, [n for n, _ in after.items()])
+        df.write.mode("errorifexists").parquet(os.path.join(folder, name))
+    storage.commit(spark, root, namespace, run, folder, [n for n, _ in after.items()])
     return cascade.cascade_counts(before, publish.read_published(spark, root, namespace, run))
 
 

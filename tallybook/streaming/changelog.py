@@ -1,10 +1,10 @@
 """Merge-on-read change logs for the versioned feeds.
 
-Arriving rows are appended to a change log, one folder per applied unit (a batch group
-or a streaming epoch), each written with ``overwrite`` so that applying the same unit
-again replaces its folder instead of adding to it.  The table is the latest version
-per key over the whole log; copies of a version are identical, so re-applied rows change
-nothing.  Appends cost only the size of what arrived; the per-key pick runs when the
+Arriving rows are appended to a change log, one partition folder per applied unit (a
+batch group or a streaming epoch).  Nothing in the log is overwritten or deleted.  The
+table is the latest version per key over the whole log; re-applying a unit only adds
+identical copies of versions already present, which the per-key pick collapses, so it
+changes nothing.  Appends cost only the size of what arrived; the per-key pick runs when the
 table is read or compacted into a published run.
 """
 
@@ -21,8 +21,8 @@ UNIT_COLUMN = "applied_unit"
 
 
 def append_unit(df: DataFrame, log_path: str, unit: str) -> None:
-    """Write one unit of arrivals; re-writing the same unit replaces it."""
-    df.write.mode("overwrite").parquet(os.path.join(log_path, f"{UNIT_COLUMN}={unit}"))
+    """Append one unit of arrivals to the log."""
+    df.write.mode("append").parquet(os.path.join(log_path, f"{UNIT_COLUMN}={unit}"))
 
 
 def applied_units(spark: SparkSession, log_path: str) -> set[str]:

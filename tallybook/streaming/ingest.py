@@ -5,8 +5,8 @@ aggregation keeps, per key, the newest version seen so far (``max_by`` over
 ``batch_ts``) in Spark's state store, so rows of any lateness are accepted and an older
 version arriving after a newer one changes nothing.  In ``update`` mode every epoch
 emits the keys whose newest version changed; ``foreachBatch`` appends them to a change
-log under the epoch's id, overwriting that folder, so an epoch replayed after a restart
-replaces its own output instead of adding to it.  The checkpoint folder holds offsets
+log under the epoch's id, and an epoch replayed after a restart only adds identical
+copies, which the newest-version pick collapses.  The checkpoint folder holds offsets
 and state, so a stopped stream resumes where it stopped, without loss or duplicates.
 
 The tables are read from the change logs: newest version per key, judged by the load
@@ -90,10 +90,10 @@ def streamed_lines(spark: SparkSession, log_path: str, invoices: DataFrame, prod
 def upsert_aggregate(agg: DataFrame, path: str, unit: str) -> None:
     """Append fresh aggregate rows for the keys an epoch touched, stamped with the write time.
 
-    Re-running the same unit (a replayed epoch) replaces its folder.
+    A replayed epoch appends the same values again with a later stamp, which reads the same.
     """
     stamped = agg.withColumn("written_at", F.current_timestamp())
-    stamped.write.mode("overwrite").parquet(os.path.join(path, f"unit={unit}"))
+    stamped.write.mode("append").parquet(os.path.join(path, f"unit={unit}"))
 
 
 def read_upserted(spark: SparkSession, path: str, key: list[str], columns: list[str]) -> DataFrame:

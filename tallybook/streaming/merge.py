@@ -71,10 +71,10 @@ def publish_merged_lines(spark: SparkSession, log_path: str, invoices: DataFrame
     run = storage.new_run_id()
     loaded = merged_lines_load(spark, log_path, invoices, products).persisted()
     try:
-        folder = storage.run_dir(root, namespace, run)
-        loaded.accepted.write.mode("overwrite").parquet(os.path.join(folder, "inv_line"))
-        loaded.rejected.write.mode("overwrite").parquet(os.path.join(folder, "quarantine"))
+        folder = storage.new_attempt(root, namespace, run)
+        loaded.accepted.write.mode("errorifexists").parquet(os.path.join(folder, "inv_line"))
+        loaded.rejected.write.mode("errorifexists").parquet(os.path.join(folder, "quarantine"))
     finally:
         loaded.unpersist()
-    storage.commit(spark, root, namespace, run, ["inv_line", "quarantine"])
+    storage.commit(spark, root, namespace, run, folder, ["inv_line", "quarantine"])
     return run

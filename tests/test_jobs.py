@@ -60,7 +60,8 @@ def test_nightly_run_writes_every_report_and_skips_them_on_rerun(spark):
     assert second == first
     completed = spark.read.parquet(os.path.join(root, "sales", "reports", "night1", "completed"))
     assert completed.count() == len(reports.NIGHTLY_REPORTS)
-    listing = spark.read.option("header", "true").csv(os.path.join(root, "sales", "reports", "night1", "invoice_totals"))
+    paths = dict(completed.select("report_name", "path").collect())
+    listing = spark.read.option("header", "true").csv(paths["invoice_totals"])
     assert [r[0] for r in listing.collect()] == ["100", "101", "103", "104", "105"]
 
 
