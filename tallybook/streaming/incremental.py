@@ -1,0 +1,250 @@
+"""Incrementally maintained invoice totals and daily sales.
+
+Two chained streaming stages keep every epoch's work proportional to what arrived:
+
+1. Keyed by invoice line, Spark's state store holds the newest version of each line and
+   whether it counts (values present, product accepted).  A newer version emits the
+   change of the line's contribution (new minus old: lines, units, amount), so
+   corrections and rejections retract what the older version added.  Each epoch's
+   changes are summed per invoice and appended to a delta log, tagged with the epoch.
+2. Keyed by invoice, over the invoice feed and the delta log, the state holds the newest
+   header (accepted or not, and its date) and the running sums of its lines.  When any
+   of that changes, it emits the invoice's current total and the change of its
+   contribution to daily sales: minus the old day's share, plus the new day's.
+
+The per-key state is a few numbers per line or per invoice, and the per-invoice input
+of an epoch is one pre-summed row per line epoch, so a very large invoice never becomes
+one large group.  Stage 2 applies each stage-1 epoch once per invoice, and the day
+deltas carry stage 2's epoch, so epochs replayed after a restart add nothing.
+"""
+
+from __future__ import annotations
+
+import os
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallybook.functions import month_day_year
+from tallybook.plans import storage
+from tallybook.streaming import ingest
+
+_ZERO = Decimal("0.00")
+
+LINE_STATE = T.StructType(
+    [
+        T.StructField("ts", T.LongType()),
+        T.StructField("counted", T.LongType()),
+        T.StructField("units", T.LongType()),
+        T.StructField("amount", T.DecimalType(31, 2)),
+    ]
+)
+LINE_DELTA = T.StructType(
+    [
+        T.StructField("inv_number", T.LongType()),
+        T.StructField("d_lines", T.LongType()),
+        T.StructField("d_units", T.LongType()),
+        T.StructField("d_amount", T.DecimalType(31, 2)),
+    ]
+)
+INVOICE_STATE = T.StructType(
+    [
+        T.StructField("ts", T.LongType()),
+        T.StructField("accepted", T.BooleanType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("units", T.LongType()),
+        T.StructField("amount", T.DecimalType(31, 2)),
+        T.StructField("applied", T.StringType()),
+    ]
+)
+INVOICE_CHANGE = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("inv_number", T.LongType()),
+        T.StructField("inv_date", T.DateType()),
+        T.StructField("d_invoices", T.LongType()),
+        T.StructField("d_lines", T.LongType()),
+        T.StructField("d_units", T.LongType()),
+        T.StructField("d_amount", T.DecimalType(31, 2)),
+        T.StructField("invoice_total", T.DecimalType(31, 2)),
+        T.StructField("active", T.BooleanType()),
+    ]
+)
+
+
+def _line_update(key, batches, state):
+    """Newest version of one line; emit the change of its contribution."""
+    newest = None
+    for pdf in batches:
+        row = pdf.loc[pdf["ts"].idxmax()]
+        if newest is None or row["ts"] > newest["ts"]:
+            newest = row
+    old_ts, old_counted, old_units, old_amount = state.get if state.exists else (None, 0, 0, _ZERO)
+    if newest is None or (old_ts is not None and newest["ts"] <= old_ts):
+        return
+    counted = bool(newest["counted"])
+    units = int(newest["num_units"]) if counted else 0
+    amount = Decimal(newest["amount"]) if counted else _ZERO
+    state.update((int(newest["ts"]), int(counted), units, amount))
+    delta = (int(counted) - old_counted, units - old_units, amount - old_amount)
+    if delta != (0, 0, _ZERO):
+        yield pd.DataFrame([{"inv_number": key[0], "d_lines": delta[0], "d_units": delta[1], "d_amount": delta[2]}])
+
+
+def _contribution(accepted, day, lines, units, amount):
+    if accepted and lines > 0:
+        return day, (1, lines, units, amount)
+    return day, (0, 0, 0, _ZERO)
+
+
+def _invoice_update(key, batches, state):
+    """Newest header and running line sums of one invoice; emit its total and day changes."""
+    if state.exists:
+        ts, accepted, day, lines, units, amount, applied = state.get
+    else:
+        ts, accepted, day, lines, units, amount, applied = None, False, None, 0, 0, _ZERO, ""
+    before = _contribution(accepted, day, lines, units, amount)
+    seen = set(filter(None, (applied or "").split(",")))
+    for pdf in batches:
+        headers = pdf[pdf["kind"] == "h"]
+        if len(headers):
+            h = headers.loc[headers["ts"].idxmax()]
+            if ts is None or h["ts"] > ts:
+                ts, accepted = int(h["ts"]), bool(h["ok"])
+                day = h["day"] if accepted else None
+        deltas = pdf[pdf["kind"] == "d"].drop_duplicates(subset=["epoch"])
+        for _, d in deltas.iterrows():
+            epoch = str(int(d["epoch"]))
+            if epoch in seen:
+                continue
+            seen.add(epoch)
+            lines, units, amount = lines + int(d["d_lines"]), units + int(d["d_units"]), amount + Decimal(d["d_amount"])
+    after = _contribution(accepted, day, lines, units, amount)
+    state.update((ts, accepted, day, lines, units, amount, ",".join(sorted(seen))))
+    if after == before:
+        return
+    active = bool(accepted and lines > 0)
+    rows = [{"kind": "total", "inv_number": key[0], "invoice_total": amount if active else None, "active": active}]
+    for (d, c), sign in ((before, -1), (after, 1)):
+        if c[0]:
+            rows.append(
+                {"kind": "day", "inv_number": key[0], "inv_date": d, "d_invoices": sign * c[0], "d_lines": sign * c[1],
+                 "d_units": sign * c[2], "d_amount": c[3] if sign > 0 else -c[3]}
+            )
+    yield pd.DataFrame(rows, columns=INVOICE_CHANGE.fieldNames())
+
+
+def run_line_stage(spark: SparkSession, line_feed: str, products: DataFrame, base: str, files_per_trigger: int = 1) -> None:
+    """Stage 1: newest version per line and per-invoice contribution changes."""
+    lines = ingest.feed_stream(spark, line_feed, "inv_line", files_per_trigger)
+    known = products.select("prod_code", F.lit(True).alias("_product_ok"))
+    flagged = lines.join(known, "prod_code", "left").select(
+        "inv_number",
+        "line_number",
+        F.unix_micros("batch_ts").alias("ts"),
+        "num_units",
+        (F.col("num_units") * F.col("unit_price")).cast("decimal(31,2)").alias("amount"),
+        (F.col("num_units").isNotNull() & F.col("unit_price").isNotNull() & F.col("_product_ok").isNotNull()).alias("counted"),
+    )
+    changes = flagged.groupBy("inv_number", "line_number").applyInPandasWithState(
+        _line_update, LINE_DELTA, LINE_STATE, "append", "NoTimeout"
+    )
+
+    def write_epoch(df: DataFrame, epoch_id: int) -> None:
+        summed = df.groupBy("inv_number").agg(
+            F.sum("d_lines").alias("d_lines"), F.sum("d_units").alias("d_units"),
+            F.sum("d_amount").cast("decimal(31,2)").alias("d_amount"),
+        )
+        summed.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("append").parquet(os.path.join(base, "line_deltas"))
+
+    (
+        changes.writeStream.outputMode("append")
+        .option("checkpointLocation", os.path.join(base, "checkpoints", "line_stage"))
+        .foreachBatch(write_epoch)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+
+
+def run_invoice_stage(spark: SparkSession, invoice_feed: str, buyers: DataFrame, base: str, files_per_trigger: int = 1) -> None:
+    """Stage 2: newest header and line sums per invoice; totals and day changes."""
+    heads = ingest.feed_stream(spark, invoice_feed, "invoice", files_per_trigger)
+    known = buyers.select("cus_id", F.lit(True).alias("_buyer_ok"))
+    parsed = heads.withColumn("_day", month_day_year("inv_date")).join(known, "cus_id", "left")
+    header_rows = parsed.select(
+        F.lit("h").alias("kind"),
+        "inv_number",
+        F.unix_micros("batch_ts").alias("ts"),
+        (F.col("_day").isNotNull() & F.col("_buyer_ok").isNotNull()).alias("ok"),
+        F.col("_day").alias("day"),
+        F.lit(None).cast("long").alias("epoch"),
+        F.lit(None).cast("long").alias("d_lines"),
+        F.lit(None).cast("long").alias("d_units"),
+        F.lit(None).cast("decimal(31,2)").alias("d_amount"),
+    )
+    delta_schema = T.StructType(LINE_DELTA.fields + [T.StructField("epoch", T.LongType())])
+    deltas = spark.readStream.schema(delta_schema).parquet(os.path.join(base, "line_deltas")).select(
+        F.lit("d").alias("kind"),
+        "inv_number",
+        F.lit(None).cast("long").alias("ts"),
+        F.lit(None).cast("boolean").alias("ok"),
+        F.lit(None).cast("date").alias("day"),
+        "epoch",
+        "d_lines",
+        "d_units",
+        "d_amount",
+    )
+    changes = header_rows.unionByName(deltas).groupBy("inv_number").applyInPandasWithState(
+        _invoice_update, INVOICE_CHANGE, INVOICE_STATE, "append", "NoTimeout"
+    )
+
+    def write_epoch(df: DataFrame, epoch_id: int) -> None:
+        totals = df.filter(F.col("kind") == "total").select(
+            "inv_number", "invoice_total", (~F.col("active")).alias("emptied")
+        )
+        ingest.upsert_aggregate(totals, os.path.join(base, "invoice_totals"), f"{epoch_id:012d}")
+        days = df.filter(F.col("kind") == "day").groupBy("inv_date").agg(
+            F.sum("d_invoices").alias("d_invoices"), F.sum("d_lines").alias("d_lines"),
+            F.sum("d_units").alias("d_units"), F.sum("d_amount").cast("decimal(31,2)").alias("d_amount"),
+        )
+        days.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("append").parquet(os.path.join(base, "day_deltas"))
+
+    (
+        changes.writeStream.outputMode("append")
+        .option("checkpointLocation", os.path.join(base, "checkpoints", "invoice_stage"))
+        .foreachBatch(write_epoch)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+
+
+def run(spark, invoice_feed, line_feed, buyers, products, base, files_per_trigger: int = 1) -> None:
+    """Run both stages over everything available; rerunning resumes from the checkpoints."""
+    run_line_stage(spark, line_feed, products, base, files_per_trigger)
+    if not storage.exists(spark, os.path.join(base, "line_deltas")):
+        # No line arrived yet: give the invoice stage an empty delta log to watch.
+        spark.createDataFrame([], T.StructType(LINE_DELTA.fields + [T.StructField("epoch", T.LongType())])).write.mode(
+            "append"
+        ).parquet(os.path.join(base, "line_deltas"))
+    run_invoice_stage(spark, invoice_feed, buyers, base, files_per_trigger)
+
+
+def invoice_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Current total of every accepted invoice with counted lines."""
+    return ingest.read_upserted(spark, os.path.join(base, "invoice_totals"), ["inv_number"], ["inv_number", "invoice_total"])
+
+
+def daily_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Current daily sales: the sum of all day changes, each epoch's changes counted once."""
+    changes = spark.read.parquet(os.path.join(base, "day_deltas")).dropDuplicates(["epoch", "inv_date"])
+    per_day = changes.groupBy("inv_date").agg(
+        F.sum("d_invoices").alias("invoices"), F.sum("d_lines").alias("lines"),
+        F.sum("d_units").cast("bigint").alias("units"), F.sum("d_amount").cast("decimal(31,2)").alias("amount"),
+    )
+    return per_day.filter(F.col("lines") > 0)

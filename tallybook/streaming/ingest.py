@@ -12,8 +12,7 @@ and state, so a stopped stream resumes where it stopped, without loss or duplica
 The tables are read from the change logs: newest version per key, judged by the load
 rules against the parents (lines against the final invoice table, so a line whose
 invoice is accepted later then appears).  Aggregates kept by the streams (invoice totals,
-daily sales) are upserted per epoch: only the invoices and days an epoch touched are
-recomputed and appended under the epoch's id, and the newest row per key wins on read.
+daily sales) are maintained incrementally in ``incremental``.
 """
 
 from __future__ import annotations
@@ -25,8 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.operators.load import Loaded, latest_versions, load_invoice_lines, load_invoices
-from tallybook.plans.reports import invoice_amounts
-from tallybook.schema import RAW, Tables
+from tallybook.schema import RAW
 from tallybook.streaming import changelog
 
 INVOICE_KEY = ["inv_number"]
@@ -101,28 +99,3 @@ def read_upserted(spark: SparkSession, path: str, key: list[str], columns: list[
     rows = spark.read.parquet(path)
     newest = latest_versions(rows, key, order="written_at")
     return newest.filter(~F.col("emptied")).select(*columns)
-
-
-def invoice_total_updates(touched: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fresh totals of the touched invoices; invoices left without lines are marked emptied."""
-    totals = invoice_amounts(Tables(None, None, None, None, lines)).select("inv_number", "invoice_total")
-    keys = touched.select("inv_number").distinct()
-    return keys.join(totals, "inv_number", "left").select(
-        "inv_number",
-        F.col("invoice_total").cast("decimal(31,2)").alias("invoice_total"),
-        F.col("invoice_total").isNull().alias("emptied"),
-    )
-
-
-def daily_sales_updates(touched_days: DataFrame, invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fresh daily sales of the touched days; days left without lines are marked emptied."""
-    days = touched_days.select("inv_date").filter(F.col("inv_date").isNotNull()).distinct()
-    day_invoices = invoices.select("inv_number", "inv_date").join(days, "inv_date", "left_semi")
-    per_invoice = invoice_amounts(Tables(None, None, None, None, lines.join(day_invoices.select("inv_number"), "inv_number", "left_semi")))
-    per_day = per_invoice.join(day_invoices, "inv_number").groupBy("inv_date").agg(
-        F.count(F.lit(1)).alias("invoices"),
-        F.sum("lines").alias("lines"),
-        F.sum("units").cast("bigint").alias("units"),
-        F.sum("invoice_total").cast("decimal(31,2)").alias("amount"),
-    )
-    return days.join(per_day, "inv_date", "left").withColumn("emptied", F.col("lines").isNull())

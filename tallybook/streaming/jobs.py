@@ -12,9 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions import month_day_year
-from tallybook.plans import storage
-from tallybook.streaming import ingest
+from tallybook.streaming import incremental, ingest
 
 
 @dataclass(frozen=True)
@@ -53,53 +51,14 @@ def stream_invoice_lines(
     return ingest.streamed_lines(spark, folders.log("inv_line"), invoices, products).accepted
 
 
-class _CurrentTables:
-    """The invoice and line tables as of the latest epoch, judged against the parents."""
-
-    def __init__(self, spark: SparkSession, folders: StreamFolders, buyers: DataFrame, products: DataFrame):
-        self.spark, self.folders, self.buyers, self.products = spark, folders, buyers, products
-
-    def invoices(self) -> DataFrame | None:
-        if not storage.exists(self.spark, self.folders.log("invoice")):
-            return None
-        return ingest.streamed_invoices(self.spark, self.folders.log("invoice"), self.buyers).accepted
-
-    def lines(self, invoices: DataFrame) -> DataFrame | None:
-        if not storage.exists(self.spark, self.folders.log("inv_line")):
-            return None
-        return ingest.streamed_lines(self.spark, self.folders.log("inv_line"), invoices, self.products).accepted
-
-    def invoice_days(self, touched: DataFrame) -> DataFrame:
-        """Every date any logged version of the touched invoices carried (old and new days)."""
-        log = self.spark.read.parquet(self.folders.log("invoice")).select("inv_number", "inv_date")
-        versions = log.join(touched.select("inv_number").distinct(), "inv_number", "left_semi")
-        return versions.select(month_day_year("inv_date").alias("inv_date"))
-
-
-def _run_both(spark, invoice_feed, line_feed, folders, files_per_trigger, hook) -> None:
-    for table, feed in (("invoice", invoice_feed), ("inv_line", line_feed)):
-        stream = ingest.feed_stream(spark, feed, table, files_per_trigger)
-        ingest.run_latest_version_stream(stream, table, folders.log(table), folders.checkpoint(table), hook)
-
-
 def stream_invoice_totals(
     spark: SparkSession, invoice_feed: str, line_feed: str, buyers: DataFrame, products: DataFrame,
     folders: StreamFolders, files_per_trigger: int = 1,
 ) -> DataFrame:
     """Maintain each invoice's total as headers, lines and corrections arrive."""
-    current = _CurrentTables(spark, folders, buyers, products)
-    path = folders.aggregate("invoice_totals")
-
-    def hook(changed: DataFrame, epoch_id: int) -> None:
-        invoices = current.invoices()
-        lines = current.lines(invoices) if invoices is not None else None
-        if lines is None:
-            return
-        touched = changed.select("inv_number").distinct()
-        ingest.upsert_aggregate(ingest.invoice_total_updates(touched, lines), path, _unit(changed, epoch_id))
-
-    _run_both(spark, invoice_feed, line_feed, folders, files_per_trigger, hook)
-    return ingest.read_upserted(spark, path, ["inv_number"], ["inv_number", "invoice_total"])
+    base = folders.aggregate("sales_state")
+    incremental.run(spark, invoice_feed, line_feed, buyers, products, base, files_per_trigger)
+    return incremental.invoice_totals(spark, base)
 
 
 def stream_daily_sales(
@@ -107,21 +66,6 @@ def stream_daily_sales(
     folders: StreamFolders, files_per_trigger: int = 1,
 ) -> DataFrame:
     """Keep daily sales up to date as headers, lines and corrections arrive."""
-    current = _CurrentTables(spark, folders, buyers, products)
-    path = folders.aggregate("daily_sales")
-
-    def hook(changed: DataFrame, epoch_id: int) -> None:
-        invoices = current.invoices()
-        lines = current.lines(invoices) if invoices is not None else None
-        if lines is None:
-            return
-        days = current.invoice_days(changed)
-        ingest.upsert_aggregate(ingest.daily_sales_updates(days, invoices, lines), path, _unit(changed, epoch_id))
-
-    _run_both(spark, invoice_feed, line_feed, folders, files_per_trigger, hook)
-    return ingest.read_upserted(spark, path, ["inv_date"], ["inv_date", "invoices", "lines", "units", "amount"])
-
-
-def _unit(changed: DataFrame, epoch_id: int) -> str:
-    feed = "lines" if "line_number" in changed.columns else "invoices"
-    return f"{feed}-{epoch_id:012d}"
+    base = folders.aggregate("sales_state")
+    incremental.run(spark, invoice_feed, line_feed, buyers, products, base, files_per_trigger)
+    return incremental.daily_sales(spark, base)

@@ -1,0 +1,77 @@
+"""Incremental invoice totals and daily sales against the batch reports, across a restart."""
+
+import os
+
+from tallybook.operators.load import load_exports
+from tallybook.plans import reports, sales, storage
+from tallybook.streaming import incremental
+from tests.builders import money, raw_tables, ts
+
+
+def _feeds(spark):
+    buyers = [(1, "Ames", "Ann", None, "615", "844-2573", money("0.00")), (2, "Bo", "Bea", None, "615", "844-2573", money("0.00"))]
+    products = [
+        ("P1", "Hammer", "Monday, January 1, 2001", 1, 1, "$5.00", money("0.00"), None),
+        ("P2", "Saw", "Monday, January 1, 2001", 1, 1, "$9.00", money("0.00"), None),
+    ]
+    invoices = [
+        # file 1
+        (10, 1, "1/5/2004", ts("2004-01-05")),
+        (11, 2, "1/5/2004", ts("2004-01-05")),
+        (12, 1, "1/6/2004", ts("2004-01-06")),
+        # file 2: invoice 10 moves to another day; 12 gets an impossible date and is rejected
+        (10, 1, "1/7/2004", ts("2004-01-08")),
+        (12, 1, "2/30/2004", ts("2004-01-08")),
+        # file 3: a late, older version of 10 changes nothing; 13 arrives with an unknown buyer
+        (10, 1, "1/5/2004", ts("2004-01-04")),
+        (13, 9, "1/9/2004", ts("2004-01-09")),
+    ]
+    lines = [
+        # file 1
+        (10, 1, "P1", 2, money("5.00"), ts("2004-01-05")),
+        (10, 2, "P2", 1, money("9.00"), ts("2004-01-05")),
+        (11, 1, "P1", 1, money("4.50"), ts("2004-01-05")),
+        (12, 1, "P2", 3, money("9.00"), ts("2004-01-06")),
+        # file 2: a correction of units, and a newer version with an unknown product
+        (10, 1, "P1", 3, money("5.00"), ts("2004-01-08")),
+        (11, 1, "p1", 1, money("4.50"), ts("2004-01-08")),
+        # file 3: a late line for 11 and a line for the rejected invoice 13
+        (11, 2, "P2", -1, money("9.00"), ts("2004-01-09")),
+        (13, 1, "P1", 1, money("5.00"), ts("2004-01-09")),
+    ]
+    return raw_tables(spark, buyer=buyers, product=products, invoice=invoices, inv_line=lines)
+
+
+def _write_files(df, folder, bounds):
+    # One file per arrival window, as nightly deliveries.
+    for i, (lo, hi) in enumerate(bounds):
+        part = df.filter(df.batch_ts < hi) if lo is None else df.filter((df.batch_ts >= lo) & (df.batch_ts < hi))
+        part.coalesce(1).write.parquet(os.path.join(folder, f"f{i}"))
+
+
+def test_incremental_aggregates_match_batch_after_restart(spark):
+    raw = _feeds(spark)
+    t = load_exports(raw).tables
+    base = os.path.join(storage.output_root(spark), storage.new_run_id())
+    bounds = [(None, ts("2004-01-07")), (ts("2004-01-07"), ts("2004-01-08", 23)), (ts("2004-01-08", 23), ts("2004-02-01"))]
+    inv_files, line_files = os.path.join(base, "inv"), os.path.join(base, "lines")
+    _write_files(raw.invoice, inv_files, bounds[:2])
+    _write_files(raw.inv_line, line_files, bounds[:2])
+    state = os.path.join(base, "state")
+    incremental.run(spark, inv_files + "/*", line_files + "/*", t.buyer, t.product, state)
+    # The last delivery arrives after a stop; the job resumes from its checkpoints.
+    late_inv = raw.invoice.filter(raw.invoice.batch_ts >= ts("2004-01-08", 23)).unionByName(
+        raw.invoice.filter(raw.invoice.inv_number == 10).filter(raw.invoice.batch_ts == ts("2004-01-04"))
+    )
+    late_inv.coalesce(1).write.parquet(os.path.join(inv_files, "f2"))
+    raw.inv_line.filter(raw.inv_line.batch_ts >= ts("2004-01-08", 23)).coalesce(1).write.parquet(os.path.join(line_files, "f2"))
+    incremental.run(spark, inv_files + "/*", line_files + "/*", t.buyer, t.product, state)
+    incremental.run(spark, inv_files + "/*", line_files + "/*", t.buyer, t.product, state)
+
+    expected_totals = sorted((r.inv_number, r.invoice_total) for r in reports.invoice_amounts(t).collect())
+    assert expected_totals  # the data keeps some invoices with lines
+    got_totals = sorted(tuple(r) for r in incremental.invoice_totals(spark, state).collect())
+    assert got_totals == expected_totals
+    assert sorted(tuple(r) for r in incremental.daily_sales(spark, state).collect()) == sorted(
+        tuple(r) for r in sales.daily_sales(t).collect()
+    )
