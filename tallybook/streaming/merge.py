@@ -2,8 +2,8 @@
 
 Batches are the groups of rows sharing a ``batch_ts`` and are applied in ``batch_ts``
 order.  They are applied in groups (by default one calendar month of arrivals per
-group): applying a group at once is the same as applying its batches one by one,
-because within and across groups the newest version of a key wins.  Each applied group
+group), several groups per write: applying a group at once is the same as applying its
+batches one by one, because within and across groups the newest version of a key wins.  Each applied group
 is appended to the change log under its own name, so a stopped job resumes at the first
 group not yet in the log and re-applying a group changes nothing.  The final table is
 judged with the rules of the line load against the given parents and written as a new
@@ -39,19 +39,37 @@ def merge_line_batches(
     namespace: str,
     unit: str = "month",
     stop_after: int | None = None,
+    groups_per_write: int = 12,
 ) -> DataFrame:
     """Apply every unapplied batch group in order; return the merged, accepted line table.
 
-    ``stop_after`` applies at most that many groups and returns, as a stop would.
+    Pending groups are applied oldest first, ``groups_per_write`` at a time: each write
+    selects its groups by a ``batch_ts`` range, which reaches the Parquet scan, and
+    writes one log partition per group.  ``stop_after`` applies at most that many groups
+    and returns, as a stop would.
     """
     log_path = os.path.join(root, namespace, "line_changes")
-    grouped = batch_groups(raw_lines, unit)
-    # The group names are one per arrival period, bounded by the calendar, not the data.
-    pending = sorted({r[0] for r in grouped.select("_group").distinct().collect()} - changelog.applied_units(spark, log_path))
-    for i, group in enumerate(pending):
-        if stop_after is not None and i >= stop_after:
-            break
-        changelog.append_unit(grouped.filter(F.col("_group") == group).drop("_group"), log_path, group)
+    starts = (
+        batch_groups(raw_lines, unit)
+        .select(F.date_trunc(unit, F.col("batch_ts")).alias("start"), F.col("_group"))
+        .filter(F.col("start").isNotNull())
+        .distinct()
+    )
+    # One row per arrival period, bounded by the calendar, not by the data.
+    names = dict(starts.collect())
+    periods = sorted(names)
+    applied = changelog.applied_units(spark, log_path)
+    pending = [p for p in periods if names[p] not in applied]
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    for i in range(0, len(pending), groups_per_write):
+        chunk = pending[i : i + groups_per_write]
+        following = [p for p in periods if p > chunk[-1]]
+        in_range = F.col("batch_ts") >= F.lit(chunk[0])
+        if following:
+            in_range = in_range & (F.col("batch_ts") < F.lit(following[0]))
+        rows = batch_groups(raw_lines.filter(in_range), unit).withColumnRenamed("_group", changelog.UNIT_COLUMN)
+        rows.write.mode("append").partitionBy(changelog.UNIT_COLUMN).parquet(log_path)
     return merged_lines(spark, log_path, invoices, products)
 
 
