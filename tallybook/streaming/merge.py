@@ -27,7 +27,10 @@ LINE_KEY = ["inv_number", "line_number"]
 
 def batch_groups(raw_lines: DataFrame, unit: str = "month") -> DataFrame:
     """Arriving rows with the name of the group their batch belongs to."""
-    return raw_lines.withColumn("_group", F.date_format(F.date_trunc(unit, F.col("batch_ts")), "yyyyMMddHHmmss"))
+    # Named with a prefix so that the log's partition values stay text when read back.
+    return raw_lines.withColumn(
+        "_group", F.concat(F.lit("batches-"), F.date_format(F.date_trunc(unit, F.col("batch_ts")), "yyyyMMddHHmmss"))
+    )
 
 
 def merge_line_batches(

@@ -74,6 +74,10 @@ def test_merge_resumes_after_a_stop_and_reapplies_idempotently(spark):
     final = merge.merge_line_batches(spark, raw.inv_line, t.invoice, t.product, root, "m")
     assert sorted(final.collect()) == sorted(t.inv_line.collect())
     log = os.path.join(root, "m", "line_changes")
+    logged = spark.read.parquet(log).count()
+    assert logged == raw.inv_line.count()
+    merge.merge_line_batches(spark, raw.inv_line, t.invoice, t.product, root, "m")
+    assert spark.read.parquet(log).count() == logged  # nothing left to apply
     first_group = sorted(merge.batch_groups(raw.inv_line).select("_group").distinct().collect())[0][0]
     from tallybook.streaming import changelog
 
