@@ -21,6 +21,7 @@ BASKETS = {
 
 
 def _tables(spark):
+    # Products and the buyer below are made up for the tests.
     products = [(p, f"Part {p}", "Monday, January 1, 2001", 1, 1, "$1.00", money("0.00"), None) for p in "ABCDEFGH"]
     invoices = [(n, 1, "1/1/2004", ts("2004-01-01")) for n in BASKETS]
     lines = [

@@ -9,6 +9,7 @@ from tests.builders import money, raw_tables, ts
 
 
 def _feeds(spark):
+    # Names, phone numbers and products below are made up for the tests.
     buyers = [(1, "Ames", "Ann", None, "615", "844-2573", money("0.00")), (2, "Bo", "Bea", None, "615", "844-2573", money("0.00"))]
     products = [
         ("P1", "Hammer", "Monday, January 1, 2001", 1, 1, "$5.00", money("0.00"), None),

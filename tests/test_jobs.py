@@ -104,7 +104,7 @@ def test_null_condition_deletes_nothing(spark):
 
 
 def test_text_exports_round_trip(spark):
-    # Made-up rows with the awkward parts of the text form: commas, doubled quotes,
+    # Made-up rows (not real customers) with the awkward parts of the text form: commas, doubled quotes,
     # space-only and empty cells, a seven-character code.
     buyers = [
         (1, "O'Neil, Jr.", 'Ann "Red"', "  ", "615", "844-2573", money("0.00")),

@@ -6,6 +6,7 @@ from tests.builders import money, raw_tables, ts
 
 
 def _exports(spark):
+    # Names, phone numbers and products below are made up for the tests.
     buyers = [
         (1, "Ames", "Ann", "A", "615", "844-2573", money("1.00")),
         (2, None, "Bo", "B", "615", "844-2573", money("1.00")),          # missing surname

@@ -3,11 +3,11 @@
 import pytest
 
 from tallybook import queries as Q
-from tallybook import reference_sql
+from tallybook import sql_statements
 from tallybook.comparison import differences
 from tests.conftest import data_dir
 
-JOBS = [n for n in reference_sql.available() if hasattr(Q, n)]
+JOBS = [n for n in sql_statements.available() if hasattr(Q, n)]
 
 # Jobs that write tables are checked once, on the odd tables, to keep the suite short.
 WRITING = {"publish_tables", "stage_purchases", "cascade_delete", "merge_line_batches"}
@@ -16,10 +16,10 @@ WRITING = {"publish_tables", "stage_purchases", "cascade_delete", "merge_line_ba
 @pytest.mark.parametrize("name", [n for n in JOBS if n not in WRITING])
 def test_agrees_on_small_tables(spark, name):
     source = data_dir("sf0.001")
-    assert differences(getattr(Q, name)(spark, source), reference_sql.statement(name), source) == {}
+    assert differences(getattr(Q, name)(spark, source), sql_statements.statement(name), source) == {}
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_agrees_on_odd_tables(spark, name):
     source = data_dir("odd")
-    assert differences(getattr(Q, name)(spark, source), reference_sql.statement(name), source) == {}
+    assert differences(getattr(Q, name)(spark, source), sql_statements.statement(name), source) == {}
