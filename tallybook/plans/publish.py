@@ -41,7 +41,6 @@ def publish_tables(spark: SparkSession, raw: Tables, root: str, namespace: str,
     run = run or storage.new_run_id()
     if not storage.is_committed(spark, root, namespace, run):
         folder = storage.new_attempt(root, namespace, run)
-        quarantine_parts = []
 
         def step(loaded: L.Loaded) -> DataFrame:
             cached = loaded.persisted()
@@ -49,7 +48,6 @@ def publish_tables(spark: SparkSession, raw: Tables, root: str, namespace: str,
                 _write(cached.accepted, os.path.join(folder, cached.table))
                 part = os.path.join(folder, QUARANTINE, f"table_name={cached.table}")
                 _write(cached.rejected.drop("table_name"), part)
-                quarantine_parts.append(part)
             finally:
                 cached.unpersist()
             return spark.read.parquet(os.path.join(folder, cached.table))
