@@ -27,9 +27,9 @@ def _text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def clean_blank_cells(df: DataFrame, table_name: str, key: str) -> Cleaned:
-    """Null out blank text cells; log one row per changed cell with its old text."""
-    texts = _text_columns(df)
+def clean_blank_cells(df: DataFrame, table_name: str, key: str, columns: list[str] | None = None) -> Cleaned:
+    """Null out blank text cells (of ``columns``, default all text columns); log each change."""
+    texts = columns if columns is not None else _text_columns(df)
     cleaned = df.withColumns({c: blank_to_null(c, marker=True) for c in texts})
     cells = df.select(
         F.col(key).cast("string").alias("row_key"),
