@@ -224,15 +224,29 @@ def run_invoice_stage(spark: SparkSession, invoice_feed: str, buyers: DataFrame,
     )
 
 
-def run(spark, invoice_feed, line_feed, buyers, products, base, files_per_trigger: int = 1) -> None:
-    """Run both stages over everything available; rerunning resumes from the checkpoints."""
-    run_line_stage(spark, line_feed, products, base, files_per_trigger)
-    if not storage.exists(spark, os.path.join(base, "line_deltas")):
-        # No line arrived yet: give the invoice stage an empty delta log to watch.
-        spark.createDataFrame([], T.StructType(LINE_DELTA.fields + [T.StructField("epoch", T.LongType())])).write.mode(
-            "append"
-        ).parquet(os.path.join(base, "line_deltas"))
-    run_invoice_stage(spark, invoice_feed, buyers, base, files_per_trigger)
+def run(
+    spark: SparkSession,
+    invoice_feed: str,
+    line_feed: str,
+    buyers: DataFrame,
+    products: DataFrame,
+    base: str,
+    files_per_trigger: int = 1,
+    state_partitions: int | None = None,
+) -> None:
+    """Run both stages over everything available; rerunning resumes from the checkpoints.
+
+    ``state_partitions`` sets the state partition count of new checkpoints (default: the
+    session's shuffle partitions).
+    """
+    with ingest.state_partitions(spark, state_partitions):
+        run_line_stage(spark, line_feed, products, base, files_per_trigger)
+        if not storage.exists(spark, os.path.join(base, "line_deltas")):
+            # No line arrived yet: give the invoice stage an empty delta log to watch.
+            spark.createDataFrame([], T.StructType(LINE_DELTA.fields + [T.StructField("epoch", T.LongType())])).write.mode(
+                "append"
+            ).parquet(os.path.join(base, "line_deltas"))
+        run_invoice_stage(spark, invoice_feed, buyers, base, files_per_trigger)
 
 
 def invoice_totals(spark: SparkSession, base: str) -> DataFrame:

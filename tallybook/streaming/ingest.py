@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,3 +100,21 @@ def read_upserted(spark: SparkSession, path: str, key: list[str], columns: list[
     rows = spark.read.parquet(path)
     newest = latest_versions(rows, key, order="written_at")
     return newest.filter(~F.col("emptied")).select(*columns)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start streams with ``partitions`` state partitions (kept in the checkpoint afterwards).
+
+    Spark fixes a stateful stream's partition count from ``spark.sql.shuffle.partitions``
+    when its checkpoint is created; this sets it for the start and restores the session.
+    """
+    if partitions is None:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)

@@ -35,37 +35,43 @@ class StreamFolders:
         return os.path.join(self.base, name)
 
 
-def stream_invoices(spark: SparkSession, invoice_feed: str, buyers: DataFrame, folders: StreamFolders, files_per_trigger: int = 1) -> DataFrame:
+def stream_invoices(
+    spark: SparkSession, invoice_feed: str, buyers: DataFrame, folders: StreamFolders, files_per_trigger: int = 1,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Ingest invoice headers as a stream; the accepted invoice table once all input is consumed."""
     stream = ingest.feed_stream(spark, invoice_feed, "invoice", files_per_trigger)
-    ingest.run_latest_version_stream(stream, "invoice", folders.log("invoice"), folders.checkpoint("invoice"))
+    with ingest.state_partitions(spark, state_partitions):
+        ingest.run_latest_version_stream(stream, "invoice", folders.log("invoice"), folders.checkpoint("invoice"))
     return ingest.streamed_invoices(spark, folders.log("invoice"), buyers).accepted
 
 
 def stream_invoice_lines(
-    spark: SparkSession, line_feed: str, invoices: DataFrame, products: DataFrame, folders: StreamFolders, files_per_trigger: int = 1
+    spark: SparkSession, line_feed: str, invoices: DataFrame, products: DataFrame, folders: StreamFolders,
+    files_per_trigger: int = 1, state_partitions: int | None = None,
 ) -> DataFrame:
     """Ingest invoice lines as a stream; the accepted line table judged against the final parents."""
     stream = ingest.feed_stream(spark, line_feed, "inv_line", files_per_trigger)
-    ingest.run_latest_version_stream(stream, "inv_line", folders.log("inv_line"), folders.checkpoint("inv_line"))
+    with ingest.state_partitions(spark, state_partitions):
+        ingest.run_latest_version_stream(stream, "inv_line", folders.log("inv_line"), folders.checkpoint("inv_line"))
     return ingest.streamed_lines(spark, folders.log("inv_line"), invoices, products).accepted
 
 
 def stream_invoice_totals(
     spark: SparkSession, invoice_feed: str, line_feed: str, buyers: DataFrame, products: DataFrame,
-    folders: StreamFolders, files_per_trigger: int = 1,
+    folders: StreamFolders, files_per_trigger: int = 1, state_partitions: int | None = None,
 ) -> DataFrame:
     """Maintain each invoice's total as headers, lines and corrections arrive."""
     base = folders.aggregate("sales_state")
-    incremental.run(spark, invoice_feed, line_feed, buyers, products, base, files_per_trigger)
+    incremental.run(spark, invoice_feed, line_feed, buyers, products, base, files_per_trigger, state_partitions)
     return incremental.invoice_totals(spark, base)
 
 
 def stream_daily_sales(
     spark: SparkSession, invoice_feed: str, line_feed: str, buyers: DataFrame, products: DataFrame,
-    folders: StreamFolders, files_per_trigger: int = 1,
+    folders: StreamFolders, files_per_trigger: int = 1, state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep daily sales up to date as headers, lines and corrections arrive."""
     base = folders.aggregate("sales_state")
-    incremental.run(spark, invoice_feed, line_feed, buyers, products, base, files_per_trigger)
+    incremental.run(spark, invoice_feed, line_feed, buyers, products, base, files_per_trigger, state_partitions)
     return incremental.daily_sales(spark, base)
