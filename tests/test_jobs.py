@@ -137,3 +137,23 @@ def test_purchase_snapshot_does_not_follow_later_changes(spark):
     changed = t.with_table("inv_line", t.inv_line.limit(0))
     assert spark.table("purchases").count() == 10
     assert publish.stage_purchases(changed).count() == 0
+
+
+def test_text_ingest_fails_on_a_malformed_line(spark, tmp_path):
+    import pytest
+
+    from tallybook.sources.delimited import read_delimited_table
+
+    # A made-up export whose second data line has too few fields.
+    good = (
+        b"CUS_CODE,CUS_LNAME,CUS_FNAME,CUS_INITIAL,CUS_AREACODE,CUS_PHONE,CUS_BALANCE\r\n"
+        b'1,"O\'Neil, Jr.",Ann,NULL,615,844-2573,0.00\r\n'
+    )
+    (tmp_path / "good").mkdir()
+    (tmp_path / "good" / "buyer.csv").write_bytes(good)
+    rows = read_delimited_table(spark, str(tmp_path / "good" / "buyer.csv"), "buyer").collect()
+    assert [tuple(r)[:4] for r in rows] == [(1, "O'Neil, Jr.", "Ann", None)]
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "buyer.csv").write_bytes(good + b"2,Ames,Bo\r\n")
+    with pytest.raises(Exception, match="(?i)malformed|FAILFAST"):
+        read_delimited_table(spark, str(tmp_path / "bad" / "buyer.csv"), "buyer").collect()
