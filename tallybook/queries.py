@@ -53,70 +53,87 @@ def load_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def purchase_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every purchase line with its spelled-out invoice date, by buyer, invoice, description."""
     return reports.purchase_listing(published(spark, source_dir))
 
 
 def purchase_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every purchase line with its subtotal, by buyer, invoice, description."""
     return reports.purchase_subtotals(published(spark, source_dir))
 
 
 def customer_purchase_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each purchasing buyer's stored balance next to the total of everything bought."""
     return reports.customer_purchase_summary(published(spark, source_dir))
 
 
 def invoice_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total amount of every invoice that has lines."""
     return reports.invoice_totals(published(spark, source_dir))
 
 
 def customer_invoice_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each buyer's invoices with their totals, no subtotal rows."""
     return reports.customer_invoice_totals(published(spark, source_dir))
 
 
 def active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers with at least one invoice in the period (the invoice table given), once each."""
     return reports.active_customers(published(spark, source_dir))
 
 
 def inactive_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers with no invoice in the period."""
     return reports.inactive_customers(published(spark, source_dir))
 
 
 def balance_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total, smallest, largest and mean-to-the-cent balance over all buyers."""
     return reports.balance_summary(published(spark, source_dir))
 
 
 def customer_purchase_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per purchasing buyer: total amount, number of lines and mean amount per line."""
     return reports.customer_purchase_stats(published(spark, source_dir))
 
 
 def customer_invoice_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per purchasing buyer: invoices that have lines, and the total bought."""
     return reports.customer_invoice_counts(published(spark, source_dir))
 
 
 def inactive_balance_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balance statistics of the buyers without invoices; one all-null row if there are none."""
     return reports.inactive_balance_summary(published(spark, source_dir))
 
 
 def customers_without_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All buyers except those who ever bought a product with the description, idle buyers included."""
     return reports.customers_without_product(published(spark, source_dir), reports.DEFAULT_DESCRIPTION)
 
 
 def product_buyer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For buyers of the product: its lines and units against all of their lines, in one pass."""
     return reports.product_buyer_summary(published(spark, source_dir), reports.DEFAULT_DESCRIPTION)
 
 
 def high_volume_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers whose units over all their lines reach the threshold (returns count negative)."""
     return reports.high_volume_customers(published(spark, source_dir), reports.DEFAULT_MIN_UNITS)
 
 
 def products_without_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products no vendor supplies."""
     return reports.products_without_vendor(published(spark, source_dir))
 
 
 def product_vendor_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vendor and previous-order flag of each product with the description; no vendor, no row."""
     return reports.product_vendor_lookup(published(spark, source_dir), reports.DEFAULT_DESCRIPTION)
 
 
 def products_stocked_before(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products stocked before 1 January of the year, oldest first."""
     return reports.products_stocked_before(published(spark, source_dir), reports.DEFAULT_YEAR)
 
 
@@ -184,66 +201,82 @@ def customer_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per invoice date with lines: invoices, lines, units and amount."""
     return sales.daily_sales(published(spark, source_dir))
 
 
 def monthly_customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per buyer and calendar month of the invoice date: invoices, lines and amount."""
     return sales.monthly_customer_sales(published(spark, source_dir))
 
 
 def product_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product with lines: lines, units, revenue, distinct invoices and distinct buyers."""
     return sales.product_sales_summary(published(spark, source_dir))
 
 
 def vendor_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor with sold products: products sold, units and revenue."""
     return sales.vendor_sales_summary(published(spark, source_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products ranked by revenue, ranks up to ``k``, ties at the cut included."""
     return sales.top_products_by_revenue(published(spark, source_dir))
 
 
 def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers ranked by purchase amount, ranks up to ``k``, ties at the cut included."""
     return sales.top_customers_by_revenue(published(spark, source_dir))
 
 
 def off_list_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sold product: lines below, at and above list price, and the exact price gap."""
     return sales.off_list_sales(published(spark, source_dir))
 
 
 def customer_purchase_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per buyer with invoices: first and last invoice date, invoices and distinct days."""
     return sales.customer_purchase_span(published(spark, source_dir))
 
 
 def invoice_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many invoices have exactly n lines, n = 0 for invoices without lines."""
     return sales.invoice_size_histogram(published(spark, source_dir))
 
 
 def reorder_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products below their reorder level, with the vendor to order from (null if none)."""
     return sales.reorder_candidates(published(spark, source_dir))
 
 
 def unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products on no published line."""
     return sales.unsold_products(published(spark, source_dir))
 
 
 def stock_value_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock on hand at list price per vendor; products without vendor form one group."""
     return sales.stock_value_by_vendor(published(spark, source_dir))
 
 
 def sales_by_buyer_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per telephone area code of buyers with lines: buyers and amount."""
     return sales.sales_by_buyer_area(published(spark, source_dir))
 
 
 def customer_activity_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every invoice year and every buyer: active or not that year, and the invoice count."""
     return sales.customer_activity_by_year(published(spark, source_dir))
 
 
 def restock_needs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products whose units sold in the last ``days`` days exceed their stock on hand."""
     return sales.restock_needs(published(spark, source_dir))
 
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score each purchasing buyer 1 to 5 on recency, frequency and monetary value."""
     return scoring.rfm_scores(published(spark, source_dir))
 
 
@@ -283,38 +316,47 @@ def cascade_delete(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per product with lines."""
     return approx.approx_distinct_buyers(published(spark, source_dir))
 
 
 def approx_daily_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers with lines per invoice date."""
     return approx.approx_daily_buyers(published(spark, source_dir))
 
 
 def approx_invoice_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quantiles of the invoice totals, one row per requested quantile."""
     return approx.approx_invoice_total_quantiles(published(spark, source_dir))
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products holding at least ``share`` of all lines, with their line counts."""
     return approx.approx_top_products(published(spark, source_dir))
 
 
 def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product set contained in at least ``min_share`` of the baskets."""
     return basket.frequent_itemsets(published(spark, source_dir))
 
 
 def frequent_product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs a < b in at least ``min_share`` of baskets, with support and both confidences."""
     return basket.frequent_product_pairs(published(spark, source_dir))
 
 
 def co_purchase_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sold product with the smallest product code of its co-purchase cluster."""
     return basket.co_purchase_components(published(spark, source_dir))
 
 
 def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast of next month's units for every sold product (non-negative)."""
     return forecast.demand_forecast(published(spark, source_dir))
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Assign every purchasing buyer to one of ``k`` segments of standardised features."""
     return segments.customer_segments(published(spark, source_dir))
 
 
@@ -330,8 +372,10 @@ def merge_line_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vendor_reorder_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor (products without vendor as one group): what restocking to the reorder level costs."""
     return sales.vendor_reorder_value(published(spark, source_dir))
 
 
 def customer_balance_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers with a non-zero balance, with days since their last invoice and an age band."""
     return sales.customer_balance_aging(published(spark, source_dir))
