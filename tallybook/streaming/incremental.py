@@ -20,6 +20,7 @@ deltas carry stage 2's epoch, so epochs replayed after a restart add nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from decimal import Decimal
 
@@ -33,6 +34,8 @@ from tallybook.plans import storage
 from tallybook.streaming import ingest
 
 _ZERO = Decimal("0.00")
+# Placeholder date of invoice-total rows, which carry no day.
+_NO_DAY = dt.date(1970, 1, 1)
 
 LINE_STATE = T.StructType(
     [
@@ -128,12 +131,17 @@ def _invoice_update(key, batches, state):
     if after == before:
         return
     active = bool(accepted and lines > 0)
-    rows = [{"kind": "total", "inv_number": key[0], "invoice_total": amount if active else None, "active": active}]
+    # Every row fills every column: fields a row kind does not use hold neutral values,
+    # so that no emitted column is entirely empty.
+    rows = [
+        {"kind": "total", "inv_number": key[0], "inv_date": _NO_DAY, "d_invoices": 0, "d_lines": 0, "d_units": 0,
+         "d_amount": _ZERO, "invoice_total": amount, "active": active}
+    ]
     for (d, c), sign in ((before, -1), (after, 1)):
         if c[0]:
             rows.append(
                 {"kind": "day", "inv_number": key[0], "inv_date": d, "d_invoices": sign * c[0], "d_lines": sign * c[1],
-                 "d_units": sign * c[2], "d_amount": c[3] if sign > 0 else -c[3]}
+                 "d_units": sign * c[2], "d_amount": c[3] if sign > 0 else -c[3], "invoice_total": _ZERO, "active": active}
             )
     yield pd.DataFrame(rows, columns=INVOICE_CHANGE.fieldNames())
 
