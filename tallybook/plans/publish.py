@@ -99,7 +99,8 @@ def register_tables(spark: SparkSession, root: str, namespace: str, run: str | N
     """Expose a committed run in the session catalog as ``<namespace>.<table>``."""
     run = run or storage.latest_run(spark, root, namespace)
     folder = storage.committed_path(spark, root, namespace, run)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    location = os.path.join(root, namespace, "catalog")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
     for name in list(TABLE_NAMES) + [QUARANTINE]:
         # Dropping an external table entry leaves its files in place.
         spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
