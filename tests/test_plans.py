@@ -42,3 +42,12 @@ def test_product_buyer_summary_reads_lines_once(published):
     plan = _plan(reports.product_buyer_summary(published))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert sum("num_units" in s for s in scans) == 1
+
+
+def test_newest_version_pick_is_limited_before_the_shuffle(spark):
+    from tallybook import queries as Q
+
+    plan = _plan(Q.load_invoice_lines(spark, data_dir("sf0.001")))
+    partial = [line for line in plan.splitlines() if "WindowGroupLimit" in line and "Partial" in line]
+    # One partial pick per feed (lines and invoice headers), each below its shuffle.
+    assert len(partial) >= 2
