@@ -10,7 +10,7 @@ from tests.conftest import data_dir
 JOBS = [n for n in sql_statements.available() if hasattr(Q, n)]
 
 # Jobs that write tables are checked once, on the odd tables, to keep the suite short.
-WRITING = {"publish_tables", "stage_purchases", "cascade_delete", "merge_line_batches"}
+WRITING = {"publish_tables", "stage_purchases", "cascade_delete", "merge_line_batches", "nightly_report_run"}
 
 
 @pytest.mark.parametrize("name", [n for n in JOBS if n not in WRITING])
