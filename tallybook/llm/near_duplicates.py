@@ -9,9 +9,10 @@ threshold; linked documents form a component, named by its smallest id.
 2. Documents with the same set are represented by one of them.
 3. In each bucket all members are compared with the smallest one: first by the packed bits,
    whose agreement estimates the similarity after correction for chance, then exactly.
-4. Members that are not yet in the component of their bucket's smallest one are compared with
-   the whole bucket.  After that every pair that shares a bucket is either in one component or
-   was compared, so no link is lost, and a large group of copies costs one comparison each.
+4. Documents that look at least half as similar as the threshold asks form a family.  Those that
+   step 3 left outside the largest part of their family meet all of it, in blocks of full sets.
+   Each such task returns only the links that join parts, so no link is lost where it matters,
+   and a group of many copies is never expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ HASHES = BANDS * ROWS
 # The packed bits of a pair at the threshold agree less than this many standard errors below
 # the expected number in about one of 3 million cases.
 ERRORS = 5.0
+BLOCK = 1000  # sets on each side of a block comparison
 _EVEN_BITS = 0x5555555555555555
 
 _SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, s0 long, s1 long, s2 long"
@@ -101,26 +104,32 @@ def _shingle_sets(size: int):
     return run
 
 
-def _may_reach(percent: int):
-    """Condition on members ``x`` and ``y``: set sizes and packed bits allow the threshold."""
+def _similar(percent: int, errors: float):
+    """Condition on ``id`` and its bucket's ``y``: set sizes allow this similarity, and the packed
+    bits agree at most ``errors`` standard errors less than it implies.
+
+    Of two sets with similarity t, low bits agree with probability t + (1 - t) / 4.
+    """
     t = percent / 100
     chance = t + (1 - t) / 4
-    needed = HASHES * chance - ERRORS * (HASHES * chance * (1 - chance)) ** 0.5
+    needed = HASHES * chance - errors * (HASHES * chance * (1 - chance)) ** 0.5
     differing = F.lit(0)
     for s in ("s0", "s1", "s2"):
-        d = F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))
+        d = F.col(s).bitwiseXOR(F.col(f"y.{s}"))
         both = d.bitwiseOR(F.shiftrightunsigned(d, 1)).bitwiseAND(F.lit(_EVEN_BITS))
         differing = differing + F.bit_count(both)
-    fewer, more = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
-    return (fewer * 100 >= more * percent) & (F.lit(HASHES) - differing >= needed)
+    fewer, more = F.least("n_shingles", "y.n_shingles"), F.greatest("n_shingles", "y.n_shingles")
+    return (F.col("id") != F.col("y.id")) & (fewer * 100 >= more * percent) & (F.lit(HASHES) - differing >= needed)
+
 
+def _sets_of(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """Shingle sets of the documents in ``ids``: ``doc_id, shingles``."""
+    texts = docs.join(ids, "doc_id", "left_semi")
+    return materialize(texts.mapInArrow(_shingle_sets(size), "doc_id long, shingles array<long>"), "shingles")
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets reach the threshold."""
-    pairs = materialize(pairs.distinct(), "near-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-    sets = materialize(texts.mapInArrow(_shingle_sets(size), "doc_id long, shingles array<long>"), "shingles")
     first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -130,6 +139,67 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
     return materialize(links.select("a", "b"), "near-links")
 
 
+def _joining_links(percent: int):
+    """Links between parts of a family, as many as it takes to join them."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, parts, apart = (table.column(c).to_numpy() for c in ("doc_id", "part", "apart"))
+        flat = pc.list_flatten(table.column("shingles")).to_numpy()
+        ends = np.cumsum(np.concatenate([[0], pc.list_value_length(table.column("shingles")).to_numpy()]))
+        sets = [flat[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        left, right = np.flatnonzero(apart), np.flatnonzero(~apart)
+        found: list[tuple[int, int]] = []
+        if len(left) and len(right):
+            group = {int(x): int(x) for x in parts}
+
+            def root(x: int) -> int:
+                while group[x] != x:
+                    group[x] = x = group[group[x]]
+                return x
+
+            sizes = np.array([len(sets[k]) for k in left])
+            owner = np.repeat(np.arange(len(left)), sizes)
+            values = np.concatenate([sets[k] for k in left])
+            order = np.argsort(values, kind="stable")
+            owner = owner[order]
+            known, first, count = np.unique(values[order], return_index=True, return_counts=True)
+            for k in right:
+                at = np.minimum(np.searchsorted(known, sets[k]), len(known) - 1)
+                at = at[known[at] == sets[k]]
+                spread = np.arange(count[at].sum()) + np.repeat(first[at] - np.cumsum(count[at]) + count[at], count[at])
+                common = np.bincount(owner[spread], minlength=len(left))
+                for x in np.flatnonzero(common * 100 >= (sizes + len(sets[k]) - common) * percent):
+                    a, b = root(int(parts[left[x]])), root(int(parts[k]))
+                    if a != b:
+                        group[a] = b
+                        found.append((int(ids[left[x]]), int(ids[k])))
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def _rest_of_families(similar: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join what the first comparison left apart within groups of similar documents.
+
+    In each family, documents outside its largest part meet all its documents, in blocks: a task
+    compares two blocks of sets and returns only links that join parts, never all pairs.
+    """
+    families = connected_components(similar).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    parts = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
+    placed = materialize(families.join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id")), "families")
+    sizes = placed.groupBy("family", "part").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sizes.groupBy("family").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n")).filter("n > main.n")
+    blocks = sizes.select("family", F.col("main.part").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("lefts"), F.ceil(F.col("n") / BLOCK).alias("rights"))
+    mixed = placed.join(blocks, "family").join(sets, "doc_id")
+    block = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
+    upto = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    columns = ["family", "doc_id", "part", "shingles"]
+    left = mixed.filter("part <> main").select(*columns, F.lit(True).alias("apart"), block("lefts").alias("l"), upto("rights").alias("r"))
+    right = mixed.select(*columns, F.lit(False).alias("apart"), upto("lefts").alias("l"), block("rights").alias("r"))
+    return left.union(right).groupBy("family", "l", "r").applyInArrow(_joining_links(percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Component of every document under shingle similarity of at least ``percent`` / 100.
 
@@ -159,22 +229,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     buckets = placed.groupBy("bucket").agg(lowest.alias("y"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = materialize(placed.join(buckets.select("bucket", "y"), "bucket"), "buckets")
 
-    near = members.alias("x").filter("id <> y.id").filter(_may_reach(percent))
-    links = _confirmed(near.select(F.col("y.id").alias("a"), F.col("id").alias("b")), texts, shingle_words, percent)
-
-    # Members outside the component of their bucket's smallest member meet the whole bucket.
-    parts = connected_components(links)
-    label = lambda name: parts.select(F.col("node").alias(f"{name}_node"), F.col("component").alias(f"{name}_part"))
-    named = members.join(label("own"), F.col("id") == F.col("own_node"), "left")
-    named = named.join(label("low"), F.col("y.id") == F.col("low_node"), "left")
-    own, low = F.coalesce("own_part", "id"), F.coalesce("low_part", F.col("y.id"))
-    lowest = F.col("id") == F.col("y.id")
-    named = named.select("bucket", "id", "n_shingles", "s0", "s1", "s2", own.alias("part"), (own != low).alias("apart"), lowest.alias("lowest"))
-    named = materialize(named, "members")
-    rest = named.filter("apart").alias("x").join(named.filter("not lowest").alias("y"), "bucket")
-    rest = rest.filter("x.part <> y.part and (not y.apart or x.id < y.id)").filter(_may_reach(percent))
-    rest = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    more = _confirmed(rest, texts, shingle_words, percent)
+    pair = [F.col("y.id").alias("a"), F.col("id").alias("b")]
+    similar = members.filter(_similar(percent // 2, 0)).select(*pair, _similar(percent, ERRORS).alias("near")).distinct()
+    similar = materialize(similar, "similar")
+    sets = _sets_of(similar.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), texts, shingle_words)
+    links = _confirmed(similar.filter("near").select("a", "b"), sets, percent)
+    more = _rest_of_families(similar.select("a", "b"), links, sets, percent)
 
     every = links.union(more).union(copies.select(F.col("rep").alias("a"), F.col("doc_id").alias("b")))
     parts = connected_components(every)
