@@ -4,9 +4,8 @@ A basket is the set of distinct products on one published invoice with lines.
 Products below the support threshold are dropped before baskets are formed, so a
 basket array is bounded by the number of frequent products, not by invoice size.
 Frequent sets come from Spark ML's parallel FP-growth, which grows conditional trees
-per item group on the executors, so no candidate set that cannot be frequent is formed.  Clusters are connected
-components of the co-purchase graph, found by iterative minimum-label propagation over
-edge DataFrames with the labels written to the shared checkpoint folder every round.
+per item group on the executors.  Pairs and clusters need no larger sets and count the
+pairs of each invoice directly.
 """
 
 from __future__ import annotations
@@ -17,32 +16,27 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.operators.components import connected_components
 from tallybook.plans.storage import materialize
 from tallybook.schema import Tables
 
 
-def basket_count(t: Tables) -> int:
-    """Number of baskets: published invoices with lines."""
-    return t.inv_line.select("inv_number").distinct().count()
-
-
-def frequent_baskets(t: Tables, min_count: int) -> DataFrame:
+def frequent_baskets(pairs: DataFrame, min_count: int) -> DataFrame:
     """Baskets reduced to their frequent products (in at least ``min_count`` baskets).
 
     A product in fewer baskets cannot be in any frequent set, so it is dropped before
-    baskets are formed.  Lines are first reduced to distinct (invoice, product) pairs,
+    baskets are formed.  ``pairs`` holds distinct (invoice, product) rows,
     and ``collect_set`` combines map-side, so a basket's array holds at most the
     frequent products, however many lines its invoice has.
     """
-    pairs = t.inv_line.select("inv_number", "prod_code").distinct()
     frequent = pairs.groupBy("prod_code").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_count)
     kept = pairs.join(frequent.select("prod_code"), "prod_code", "left_semi")
     return kept.groupBy("inv_number").agg(F.collect_set("prod_code").alias("items"))
 
 
-def _fp_growth(t: Tables, min_count: int) -> DataFrame:
+def _fp_growth(pairs: DataFrame, min_count: int) -> DataFrame:
     """All product sets in at least ``min_count`` baskets, with their basket counts."""
-    b = frequent_baskets(t, min_count)
+    b = materialize(frequent_baskets(pairs, min_count), "frequent-baskets")
     rows = b.count()
     if rows == 0:
         return b.select(F.col("items"), F.lit(0).cast("bigint").alias("freq")).limit(0)
@@ -59,7 +53,8 @@ def _min_count(share: float, total: int) -> int:
 
 def frequent_itemsets(t: Tables, min_share: float = 0.002) -> DataFrame:
     """Every product set contained in at least ``min_share`` of the baskets."""
-    sets = _fp_growth(t, _min_count(min_share, basket_count(t)))
+    pairs = materialize(t.inv_line.select("inv_number", "prod_code").distinct(), "baskets")
+    sets = _fp_growth(pairs, _min_count(min_share, pairs.select("inv_number").distinct().count()))
     return sets.select(
         F.array_sort("items").alias("items"),
         F.size("items").cast("int").alias("size"),
@@ -67,56 +62,44 @@ def frequent_itemsets(t: Tables, min_share: float = 0.002) -> DataFrame:
     )
 
 
+def product_pairs(pairs: DataFrame, min_count: int) -> DataFrame:
+    """Products a < b together on at least ``min_count`` invoices: ``prod_a, prod_b, baskets``.
+
+    ``pairs`` holds distinct (invoice, product) rows.  Only pairs are formed, never larger sets,
+    and the counts combine before they are shuffled.
+    """
+    a = pairs.select("inv_number", F.col("prod_code").alias("prod_a"))
+    b = pairs.select("inv_number", F.col("prod_code").alias("prod_b"))
+    together = a.join(b, "inv_number").filter("prod_a < prod_b")
+    return together.groupBy("prod_a", "prod_b").agg(F.count(F.lit(1)).alias("baskets")).filter(F.col("baskets") >= min_count)
+
+
 def frequent_product_pairs(t: Tables, min_share: float = 0.001) -> DataFrame:
     """Pairs a < b in at least ``min_share`` of baskets, with support and both confidences."""
-    total = basket_count(t)
-    sets = _fp_growth(t, _min_count(min_share, total))
-    singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("n"))
-    pairs = sets.filter(F.size("items") == 2).select(
-        F.array_min("items").alias("prod_a"), F.array_max("items").alias("prod_b"), F.col("freq").alias("baskets")
-    )
-    a = singles.select(F.col("item").alias("prod_a"), F.col("n").alias("n_a"))
-    c = singles.select(F.col("item").alias("prod_b"), F.col("n").alias("n_b"))
-    return pairs.join(a, "prod_a").join(c, "prod_b").select(
+    pairs = materialize(t.inv_line.select("inv_number", "prod_code").distinct(), "baskets")
+    total = pairs.select("inv_number").distinct().count()
+    least = _min_count(min_share, total)
+    singles = pairs.groupBy("prod_code").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+    found = product_pairs(pairs.join(singles, "prod_code", "left_semi"), least)
+    a = singles.select(F.col("prod_code").alias("prod_a"), F.col("n").alias("n_a"))
+    c = singles.select(F.col("prod_code").alias("prod_b"), F.col("n").alias("n_b"))
+    return found.join(a, "prod_a").join(c, "prod_b").select(
         "prod_a",
         "prod_b",
-        F.col("baskets").cast("bigint").alias("baskets"),
+        "baskets",
         (F.col("baskets") / F.lit(total)).alias("support"),
         (F.col("baskets") / F.col("n_a")).alias("conf_ab"),
         (F.col("baskets") / F.col("n_b")).alias("conf_ba"),
     )
 
 
-def co_purchase_edges(t: Tables, min_invoices: int = 3) -> DataFrame:
-    """Undirected edges a < b between products found together on at least ``min_invoices`` invoices."""
-    sets = _fp_growth(t, min_invoices)
-    return sets.filter(F.size("items") == 2).select(F.array_min("items").alias("a"), F.array_max("items").alias("b"))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node reachable from it (itself included).
+def co_purchase_components(t: Tables, min_invoices: int = 3) -> DataFrame:
+    """Every sold product with the smallest product code of its co-purchase cluster.
 
-    Each round moves every node's label to the smallest label among its neighbours and
-    itself; labels only decrease, and a round that changes nothing ends the loop.  The
-    labels of each round are written to the checkpoint folder, so lineage and plans stay
-    short and a lost executor costs one round.
+    Two products are linked if they are together on at least ``min_invoices`` invoices, and
+    share a cluster exactly if a path of links joins them.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = materialize(both, "co-purchase-edges")
-    labels = materialize(nodes.select(F.col("node"), F.col("node").alias("label")), "component-labels")
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        best = materialize(best, "component-labels")
-        changed = best.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") < F.col("old")).limit(1).count()
-        labels = best
-        if changed == 0:
-            break
-    return labels
-
-
-def co_purchase_components(t: Tables, min_invoices: int = 3) -> DataFrame:
-    """Every sold product with the smallest product code of its co-purchase cluster."""
-    nodes = t.inv_line.select(F.col("prod_code").alias("node")).distinct()
-    labels = connected_components(nodes, co_purchase_edges(t, min_invoices))
-    return labels.select(F.col("node").alias("prod_code"), F.col("label").alias("component"))
+    pairs = materialize(t.inv_line.select("inv_number", "prod_code").distinct(), "baskets")
+    labels = connected_components(product_pairs(pairs, min_invoices).select("prod_a", "prod_b"))
+    sold = pairs.select("prod_code").distinct().join(labels, F.col("prod_code") == F.col("node"), "left")
+    return sold.select("prod_code", F.coalesce("component", "prod_code").alias("component"))

@@ -21,11 +21,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions import blank_to_null, long_date, month_day_year, plain_price
+from tallybook.plans.storage import materialize
 from tallybook.schema import RAW, Tables
 
 _REASON = "_reason"
@@ -35,9 +35,8 @@ _REASON = "_reason"
 class Loaded:
     """Labelled candidates of one load; accepted rows and quarantine rows derive from them.
 
-    ``persisted()`` caches the labelled rows so that writing both the accepted table
-    and the quarantine computes the load once; a lost cached block is recomputed from
-    lineage.
+    ``stored()`` writes the labelled rows once, so that the accepted table and the
+    quarantine are two filters over one written table instead of two loads.
     """
 
     table: str
@@ -60,11 +59,8 @@ class Loaded:
             batch.alias("batch_ts"),
         )
 
-    def persisted(self) -> "Loaded":
-        return replace(self, labelled=self.labelled.persist(StorageLevel.MEMORY_AND_DISK))
-
-    def unpersist(self) -> None:
-        self.labelled.unpersist()
+    def stored(self) -> "Loaded":
+        return replace(self, labelled=materialize(self.labelled, f"labelled-{self.table}"))
 
 
 def _any(conds: list[Column]) -> Column:
@@ -176,8 +172,9 @@ def load_invoice_lines(raw: DataFrame, invoices: DataFrame, products: DataFrame)
     """
     cols = RAW["inv_line"].column_names
     current = latest_versions(raw, ["inv_number", "line_number"])
-    flagged = _parent_flag(current, invoices, "inv_number", "inv_number", "_invoice_ok")
-    flagged = _parent_flag(flagged, products, "prod_code", "prod_code", "_product_ok")
+    # Products first: the rows then stay partitioned by invoice, which most reports group by.
+    flagged = _parent_flag(current, products, "prod_code", "prod_code", "_product_ok")
+    flagged = _parent_flag(flagged, invoices, "inv_number", "inv_number", "_invoice_ok")
     labelled = flagged.withColumn(
         _REASON,
         _first_reason(

@@ -4,7 +4,7 @@
 written and then read back as the parent of the next load, which cuts the lineage at
 every level (a lost executor recomputes from the last written table, not from the raw
 exports) and lets each child judge its references against exactly what was published.
-The accepted rows and the quarantine of one table come from one cached labelling, so
+The accepted rows and the quarantine of one table come from one written labelling, so
 the load runs once per table.  The run becomes visible through its commit row only
 after all six datasets are written.
 """
@@ -16,12 +16,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallybook.operators import load as L
 from tallybook.plans import reports, storage
 from tallybook.schema import TABLE_NAMES, Tables
-from tallybook.sources.delimited import read_delimited_exports
+from tallybook.sources.delimited import read_delimited_exports, read_delimited_report, write_delimited_export
 
 QUARANTINE = "quarantine"
 
@@ -31,6 +30,34 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def write_load(spark: SparkSession, loaded: L.Loaded, folder: str) -> DataFrame:
+    """Write the accepted table and the quarantine of one load; the table read back."""
+    loaded = loaded.stored()
+    _write(loaded.accepted, os.path.join(folder, loaded.table))
+    _write(loaded.rejected.drop("table_name"), os.path.join(folder, QUARANTINE, f"table_name={loaded.table}"))
+    return spark.read.parquet(os.path.join(folder, loaded.table))
+
+
+def publish_load(spark: SparkSession, loaded: L.Loaded, root: str, namespace: str, run: str | None = None) -> DataFrame:
+    """Publish one load as a run of its own: its table and its quarantine; the table read back."""
+    run = run or storage.new_run_id()
+    if not storage.is_committed(spark, root, namespace, run):
+        folder = storage.new_attempt(root, namespace, run)
+        write_load(spark, loaded, folder)
+        storage.commit(spark, root, namespace, run, folder, [loaded.table, QUARANTINE])
+    return storage.read_table(spark, root, namespace, run, loaded.table)
+
+
+def write_run(spark: SparkSession, tables: dict[str, DataFrame], root: str, namespace: str) -> str:
+    """Write tables as a new committed run; its name."""
+    run = storage.new_run_id()
+    folder = storage.new_attempt(root, namespace, run)
+    for name, df in tables.items():
+        _write(df, os.path.join(folder, name))
+    storage.commit(spark, root, namespace, run, folder, list(tables))
+    return run
+
+
 def publish_tables(spark: SparkSession, raw: Tables, root: str, namespace: str, run: str | None = None) -> DataFrame:
     """Load, check and publish the five exports; one row of read-back counts per table.
 
@@ -43,14 +70,7 @@ def publish_tables(spark: SparkSession, raw: Tables, root: str, namespace: str,
         folder = storage.new_attempt(root, namespace, run)
 
         def step(loaded: L.Loaded) -> DataFrame:
-            cached = loaded.persisted()
-            try:
-                _write(cached.accepted, os.path.join(folder, cached.table))
-                part = os.path.join(folder, QUARANTINE, f"table_name={cached.table}")
-                _write(cached.rejected.drop("table_name"), part)
-            finally:
-                cached.unpersist()
-            return spark.read.parquet(os.path.join(folder, cached.table))
+            return write_load(spark, loaded, folder)
 
         buyers = step(L.load_buyers(raw.buyer))
         vendors = step(L.load_vendors(raw.vendor))
@@ -135,49 +155,23 @@ def store_purchase_snapshot(spark: SparkSession, t: Tables, root: str, namespace
     return snapshot
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Write a report as delimited text with a header row, in its delivered order."""
-    df.write.mode("errorifexists").option("header", "true").csv(path)
-
-
 def nightly_report_run(spark: SparkSession, raw: Tables, root: str, namespace: str, run: str) -> DataFrame:
     """Publish, then write every report to its own folder; one row count per report.
 
     The run name keys the output: a rerun of the same run reuses its committed publish
-    and skips every report already logged as completed, with the folder it was written
-    to.  Each invocation writes missing reports into a fresh attempt folder.  Spark's
-    job commit moves a report's files into place only when the whole write succeeds,
-    and the report is logged after that, so a failed write leaves no visible partial
-    report and is redone; nothing is overwritten or deleted.
+    and skips every report whose folder is there.  A report is written under a hidden name
+    and gets its own only when it is complete, so no partial report is ever visible.
     """
     publish_tables(spark, raw, root, namespace, run)
     tables = read_published(spark, root, namespace, run)
-    report_root = os.path.join(root, namespace, "reports", run)
-    done_log = os.path.join(report_root, "completed")
-    # Reports of earlier attempts of this run: name -> folder (a few rows, one per report).
-    done = {}
-    if storage.exists(spark, done_log):
-        done = dict(spark.read.parquet(done_log).select("report_name", "path").collect())
-    attempt = os.path.join(report_root, f"attempt-{storage.new_run_id()}")
+    folder = os.path.join(root, namespace, "reports", run)
     counts = []
     for name, job, params in reports.NIGHTLY_REPORTS:
-        report = job(tables, **params)
-        path = done.get(name)
-        if path is None:
-            path = os.path.join(attempt, name)
-            write_report(report, path)
-            spark.range(1).select(F.lit(name).alias("report_name"), F.lit(path).alias("path")).coalesce(1).write.mode(
-                "append"
-            ).parquet(done_log)
-        counts.append(
-            spark.read.schema(_report_schema(report))
-            .option("header", "true")
-            .csv(path)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("report_name"), "rows")
-        )
+        report, path = job(tables, **params), os.path.join(folder, name)
+        if not storage.folder_exists(spark, path):
+            unfinished = os.path.join(folder, f"_writing-{storage.new_run_id()}")
+            write_delimited_export(report, unfinished)
+            storage.move_into_place(spark, unfinished, path)
+        written = read_delimited_report(spark, path, report.columns)
+        counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report_name"), "rows"))
     return reduce(lambda a, b: a.unionByName(b), counts)
-
-
-def _report_schema(df: DataFrame) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in df.schema.fields])

@@ -108,15 +108,16 @@ def top_customers_by_revenue(t: Tables, k: int = 10) -> DataFrame:
 
 def off_list_sales(t: Tables) -> DataFrame:
     """Per sold product: lines below, at and above list price, and the exact price gap."""
-    lines = t.inv_line.select("prod_code", "num_units", "unit_price").join(
-        t.product.select("prod_code", F.col("price").alias("list_price")), "prod_code"
-    )
-    per_product = lines.groupBy("prod_code").agg(
+    # One row per product and charged price before the join, so a best-seller's lines never meet in it.
+    charged = t.inv_line.groupBy("prod_code", "unit_price").agg(F.count(F.lit(1)).alias("lines"), F.sum("num_units").alias("units"))
+    charged = charged.join(t.product.select("prod_code", F.col("price").alias("list_price")), "prod_code")
+    counted = lambda cond: F.sum(F.when(cond, F.col("lines")).otherwise(0))
+    per_product = charged.groupBy("prod_code").agg(
         F.first("list_price").alias("price"),
-        F.count_if(F.col("unit_price") < F.col("list_price")).alias("lines_below"),
-        F.count_if(F.col("unit_price") == F.col("list_price")).alias("lines_at"),
-        F.count_if(F.col("unit_price") > F.col("list_price")).alias("lines_above"),
-        F.sum((F.col("list_price") - F.col("unit_price")) * F.col("num_units")).cast("decimal(32,2)").alias("price_gap"),
+        counted(F.col("unit_price") < F.col("list_price")).alias("lines_below"),
+        counted(F.col("unit_price") == F.col("list_price")).alias("lines_at"),
+        counted(F.col("unit_price") > F.col("list_price")).alias("lines_above"),
+        F.sum((F.col("list_price") - F.col("unit_price")) * F.col("units")).cast("decimal(32,2)").alias("price_gap"),
     )
     return per_product.select("prod_code", "price", "lines_below", "lines_at", "lines_above", "price_gap")
 

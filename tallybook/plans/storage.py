@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from tallybook.session import ensure_checkpoint_dir
 
+# Session setting naming a run, so that a job that stopped can be run again under its name.
+RUN_SETTING = "spark.tallybook.run"
+
 # Session setting naming the folder where jobs write their tables and reports.
 OUTPUT_DIR_SETTING = "spark.tallybook.output.dir"
 
@@ -37,6 +40,26 @@ def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
+def run_name(spark: SparkSession) -> str:
+    """The configured run name, else a new one."""
+    return spark.conf.get(RUN_SETTING, None) or new_run_id()
+
+
+def move_into_place(spark: SparkSession, written: str, path: str) -> None:
+    """Give a completely written folder its final name, in one step of the file system."""
+    jvm = spark._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(written), jvm.org.apache.hadoop.fs.Path(path)
+    files = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(target.getParent())
+    if files.exists(target) or not files.rename(source, target):
+        raise FileExistsError(f"{path} could not be put in place")
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def run_dir(root: str, namespace: str, run: str) -> str:
     return os.path.join(root, namespace, "runs", run)
 
@@ -74,7 +97,7 @@ def latest_run(spark: SparkSession, root: str, namespace: str) -> str | None:
     """Name of the newest committed run, or None."""
     if not exists(spark, _commits(root, namespace)):
         return None
-    return spark.read.parquet(_commits(root, namespace)).agg(F.max("run")).first()[0]
+    return spark.read.parquet(_commits(root, namespace)).agg(F.max_by("run", "committed_at")).first()[0]
 
 
 def committed_path(spark: SparkSession, root: str, namespace: str, run: str) -> str | None:

@@ -9,12 +9,10 @@ checkpoint folder.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.operators import approx, basket, cascade, cleaning, feeds, forecast, integrity, matching, scoring, segments
+from tallybook.operators import approx, basket, cascade, cleaning, feeds, forecast, integrity, load, matching, scoring, segments
 from tallybook.operators.load import load_exports
 from tallybook.plans import publish, reports, sales, storage
 from tallybook.schema import Tables
@@ -27,29 +25,35 @@ def published(spark: SparkSession, source_dir: str) -> Tables:
     return load_exports(read_raw_exports(spark, source_dir)).tables
 
 
+def _publish_load(spark: SparkSession, loaded: load.Loaded) -> DataFrame:
+    """Write the table and the quarantine of one load; the table read back."""
+    return publish.publish_load(spark, loaded, storage.output_root(spark), f"load_{loaded.table}", storage.run_name(spark))
+
+
 def load_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed customer table: blank initials to null, rows with missing or over-long values rejected."""
-    return published(spark, source_dir).buyer
+    return _publish_load(spark, load.load_buyers(_raw(spark, source_dir).buyer))
 
 
 def load_vendors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed vendor table: rows with missing or over-long values rejected."""
-    return published(spark, source_dir).vendor
+    return _publish_load(spark, load.load_vendors(_raw(spark, source_dir).vendor))
 
 
 def load_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed product table with parsed stocking dates and prices and a valid vendor."""
-    return published(spark, source_dir).product
+    return _publish_load(spark, load.load_products(_raw(spark, source_dir).product, published(spark, source_dir).vendor))
 
 
 def load_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest accepted version of each invoice header, with its parsed date."""
-    return published(spark, source_dir).invoice
+    return _publish_load(spark, load.load_invoices(_raw(spark, source_dir).invoice, published(spark, source_dir).buyer))
 
 
 def load_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest accepted version of each invoice line, with a known invoice and product."""
-    return published(spark, source_dir).inv_line
+    t = published(spark, source_dir)
+    return _publish_load(spark, load.load_invoice_lines(_raw(spark, source_dir).inv_line, t.invoice, t.product))
 
 
 def purchase_listing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,9 +166,11 @@ def check_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def blank_cells_to_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cells of the customer and product exports that the cleaning turns into nulls."""
+    """Write cleaned copies of the customer and product exports; the cells that became null."""
     raw = _raw(spark, source_dir)
-    return cleaning.blank_cells_to_null({"buyer": raw.buyer, "product": raw.product})[1]
+    cleaned, changes = cleaning.blank_cells_to_null({"buyer": raw.buyer, "product": raw.product})
+    publish.write_run(spark, cleaned, storage.output_root(spark), "cleaned")
+    return changes
 
 
 def rejection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -296,7 +302,7 @@ def stage_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def nightly_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish, write the seventeen reports to their folders, and count their rows."""
-    return publish.nightly_report_run(spark, _raw(spark, source_dir), storage.output_root(spark), NAMESPACE, storage.new_run_id())
+    return publish.nightly_report_run(spark, _raw(spark, source_dir), storage.output_root(spark), NAMESPACE, storage.run_name(spark))
 
 
 def cascade_delete(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -307,11 +313,8 @@ def cascade_delete(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     before = published(spark, source_dir)
     after = cascade.cascade_delete(before, F.col("balance") < 0, F.col("prev_order") == "N")
-    root, namespace, run = storage.output_root(spark), NAMESPACE + "_after_delete", storage.new_run_id()
-    folder = storage.new_attempt(root, namespace, run)
-    for name, df in after.items():
-        df.write.mode("errorifexists").parquet(os.path.join(folder, name))
-    storage.commit(spark, root, namespace, run, folder, [n for n, _ in after.items()])
+    root, namespace = storage.output_root(spark), NAMESPACE + "_after_delete"
+    run = publish.write_run(spark, dict(after.items()), root, namespace)
     return cascade.cascade_counts(before, publish.read_published(spark, root, namespace, run))
 
 
@@ -361,14 +364,13 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_line_batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply the arriving line batches in order to a merged line table; the merged table.
+    """Apply the arriving line batches to the merged line table; the merged table.
 
-    Each run works in a fresh namespace folder, so it applies every batch group.
+    Runs under one run name (see ``storage.RUN_SETTING``) continue each other.
     """
-    raw = _raw(spark, source_dir)
     t = published(spark, source_dir)
-    namespace = f"{NAMESPACE}_line_merge/{storage.new_run_id()}"
-    return merge.merge_line_batches(spark, raw.inv_line, t.invoice, t.product, storage.output_root(spark), namespace)
+    namespace = f"{NAMESPACE}_line_merge/{storage.run_name(spark)}"
+    return merge.merge_line_batches(spark, _raw(spark, source_dir).inv_line, t.invoice, t.product, storage.output_root(spark), namespace)
 
 
 def vendor_reorder_value(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -114,33 +114,6 @@ RAW = {
     ),
 }
 
-# Published (typed, checked) layouts.
-PUBLISHED_TYPES = {
-    "buyer": RAW["buyer"].struct(),
-    "vendor": RAW["vendor"].struct(),
-    "product": T.StructType(
-        [
-            T.StructField("prod_code", T.StringType()),
-            T.StructField("descript", T.StringType()),
-            T.StructField("stocking_date", T.DateType()),
-            T.StructField("onhand_units", T.IntegerType()),
-            T.StructField("min_units", T.IntegerType()),
-            T.StructField("price", MONEY),
-            T.StructField("discount_rate", RATE),
-            T.StructField("vend_id", T.LongType()),
-        ]
-    ),
-    "invoice": T.StructType(
-        [
-            T.StructField("inv_number", T.LongType()),
-            T.StructField("cus_id", T.LongType()),
-            T.StructField("inv_date", T.DateType()),
-            T.StructField("batch_ts", T.TimestampType()),
-        ]
-    ),
-    "inv_line": RAW["inv_line"].struct(),
-}
-
 # Declared references: (child table, child column, parent table, parent column).
 FOREIGN_KEYS = (
     ("invoice", "cus_id", "buyer", "cus_id"),
@@ -149,18 +122,6 @@ FOREIGN_KEYS = (
     ("product", "vend_id", "vendor", "vend_id"),
 )
 
-QUARANTINE_TYPE = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("key_text", T.StringType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("batch_ts", T.TimestampType()),
-    ]
-)
-
-# Rejection reasons, in the order in which they are judged.
-REASONS = ("missing", "too_long", "bad_date", "bad_number", "unknown_parent")
-
 
 @dataclass(frozen=True)
 class Tables:

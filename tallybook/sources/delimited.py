@@ -77,3 +77,9 @@ def write_delimited_export(df: DataFrame, path: str) -> None:
         )
         .csv(path)
     )
+
+
+def read_delimited_report(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """A report written by ``write_delimited_export``, all columns as text."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)

@@ -1,11 +1,9 @@
 """Merge-on-read change logs for the versioned feeds.
 
 Arriving rows are appended to a change log, one partition folder per applied unit (a
-batch group or a streaming epoch).  Nothing in the log is overwritten or deleted.  The
-table is the latest version per key over the whole log; re-applying a unit only adds
-identical copies of versions already present, which the per-key pick collapses, so it
-changes nothing.  Appends cost only the size of what arrived; the per-key pick runs when the
-table is read or compacted into a published run.
+streaming epoch).  Nothing in the log is overwritten or deleted.  The table is the latest
+version per key over the log; an epoch replayed after a restart only adds identical copies
+of versions already present, which the per-key pick collapses, so it changes nothing.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybook.operators.load import latest_versions
 from tallybook.plans import storage
@@ -20,19 +19,18 @@ from tallybook.plans import storage
 UNIT_COLUMN = "applied_unit"
 
 
-def append_unit(df: DataFrame, log_path: str, unit: str) -> None:
+def append_unit(df: DataFrame, log_path: str, unit: int) -> None:
     """Append one unit of arrivals to the log."""
     df.write.mode("append").parquet(os.path.join(log_path, f"{UNIT_COLUMN}={unit}"))
 
 
-def applied_units(spark: SparkSession, log_path: str) -> set[str]:
-    """Names of the units already in the log (one small distinct over partition values)."""
+def read_log(spark: SparkSession, log_path: str, schema) -> DataFrame:
+    """All rows of the log with the number of their unit; no rows before the first one."""
     if not storage.exists(spark, log_path):
-        return set()
-    return {r[0] for r in spark.read.parquet(log_path).select(UNIT_COLUMN).distinct().collect()}
+        return spark.createDataFrame([], schema).withColumn(UNIT_COLUMN, F.lit(0).cast("long"))
+    return spark.read.parquet(log_path).withColumn(UNIT_COLUMN, F.col(UNIT_COLUMN).cast("long"))
 
 
-def read_latest(spark: SparkSession, log_path: str, key: list[str], columns: list[str]) -> DataFrame:
-    """The latest version per key over the whole log."""
-    log = spark.read.parquet(log_path).select(*columns)
-    return latest_versions(log, key)
+def latest(log: DataFrame, key: list[str]) -> DataFrame:
+    """The latest version per key of the log's rows."""
+    return latest_versions(log.drop(UNIT_COLUMN), key)

@@ -1,30 +1,16 @@
 """Structured Streaming ingestion of the invoice and line feeds.
 
-Each feed is read as a stream of Parquet files in arrival order.  A streaming
-aggregation keeps, per key, the newest version seen so far (``max_by`` over
-``batch_ts``) in Spark's state store, so rows of any lateness are accepted and an older
-version arriving after a newer one changes nothing.  In ``update`` mode every epoch
-emits the keys whose newest version changed; ``foreachBatch`` appends them to a change
-log under the epoch's id, and an epoch replayed after a restart only adds identical
-copies, which the newest-version pick collapses.  The checkpoint folder holds offsets
-and state, so a stopped stream resumes where it stopped, without loss or duplicates.
-
-The tables are read from the change logs: newest version per key, judged by the load
-rules against the parents (lines against the final invoice table, so a line whose
-invoice is accepted later then appears).  Aggregates kept by the streams (invoice totals,
-daily sales) are maintained incrementally in ``incremental``.
+Each feed is read as a stream of Parquet files and appended to a change log, without state:
+rows of any lateness are accepted, and the newest version of a key is picked when the table
+is made.  The checkpoint folder holds the progress, so a stopped stream resumes where it
+stopped; an epoch that was written but not recorded is written again, which changes nothing.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallybook.operators.load import Loaded, latest_versions, load_invoice_lines, load_invoices
+from tallybook.operators.load import Loaded, load_invoice_lines, load_invoices
 from tallybook.schema import RAW
 from tallybook.streaming import changelog
 
@@ -32,42 +18,12 @@ INVOICE_KEY = ["inv_number"]
 LINE_KEY = ["inv_number", "line_number"]
 
 
-def feed_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A raw feed (``invoice`` or ``inv_line``) read as a stream of Parquet files, oldest first."""
-    return (
-        spark.readStream.schema(RAW[table].struct())
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(folder)
-    )
-
-
-def _newest_per_key(stream: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
-    values = [c for c in columns if c not in key]
-    agg = stream.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_ts")).alias("_v"))
-    return agg.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def run_latest_version_stream(
-    stream: DataFrame,
-    table: str,
-    log_path: str,
-    checkpoint: str,
-    after_epoch: Callable[[DataFrame, int], None] | None = None,
-) -> None:
-    """Run the stream over everything available, keeping the newest version per key in the log."""
-    key = INVOICE_KEY if table == "invoice" else LINE_KEY
-    newest = _newest_per_key(stream, key, RAW[table].column_names)
-
-    def write_epoch(changed: DataFrame, epoch_id: int) -> None:
-        changelog.append_unit(changed, log_path, f"{epoch_id:012d}")
-        if after_epoch is not None:
-            after_epoch(changed, epoch_id)
-
+def append_feed(spark: SparkSession, feed: str, table: str, log_path: str, checkpoint: str, files_per_trigger: int) -> None:
+    """Append everything that the feed of ``invoice`` or ``inv_line`` holds and the log doesn't."""
+    rows = spark.readStream.schema(RAW[table].struct()).option("maxFilesPerTrigger", files_per_trigger).parquet(feed)
     query = (
-        newest.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_epoch)
+        rows.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda arrived, epoch: changelog.append_unit(arrived, log_path, epoch))
         .trigger(availableNow=True)
         .start()
     )
@@ -75,46 +31,12 @@ def run_latest_version_stream(
 
 
 def streamed_invoices(spark: SparkSession, log_path: str, buyers: DataFrame) -> Loaded:
-    """The invoice table of a stream's change log, judged against the buyers."""
-    current = changelog.read_latest(spark, log_path, INVOICE_KEY, RAW["invoice"].column_names)
-    return load_invoices(current, buyers)
+    """The invoice table of a change log, judged against the buyers."""
+    log = changelog.read_log(spark, log_path, RAW["invoice"].struct())
+    return load_invoices(changelog.latest(log, INVOICE_KEY), buyers)
 
 
 def streamed_lines(spark: SparkSession, log_path: str, invoices: DataFrame, products: DataFrame) -> Loaded:
-    """The line table of a stream's change log, judged against the final parents."""
-    current = changelog.read_latest(spark, log_path, LINE_KEY, RAW["inv_line"].column_names)
-    return load_invoice_lines(current, invoices, products)
-
-
-def upsert_aggregate(agg: DataFrame, path: str, unit: str) -> None:
-    """Append fresh aggregate rows for the keys an epoch touched, stamped with the write time.
-
-    A replayed epoch appends the same values again with a later stamp, which reads the same.
-    """
-    stamped = agg.withColumn("written_at", F.current_timestamp())
-    stamped.write.mode("append").parquet(os.path.join(path, f"unit={unit}"))
-
-
-def read_upserted(spark: SparkSession, path: str, key: list[str], columns: list[str]) -> DataFrame:
-    """Newest row per key of an upserted aggregate; keys marked as emptied are dropped."""
-    rows = spark.read.parquet(path)
-    newest = latest_versions(rows, key, order="written_at")
-    return newest.filter(~F.col("emptied")).select(*columns)
-
-
-@contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None):
-    """Start streams with ``partitions`` state partitions (kept in the checkpoint afterwards).
-
-    Spark fixes a stateful stream's partition count from ``spark.sql.shuffle.partitions``
-    when its checkpoint is created; this sets it for the start and restores the session.
-    """
-    if partitions is None:
-        yield
-        return
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    """The line table of a change log, judged against the final parents."""
+    log = changelog.read_log(spark, log_path, RAW["inv_line"].struct())
+    return load_invoice_lines(changelog.latest(log, LINE_KEY), invoices, products)

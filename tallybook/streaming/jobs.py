@@ -1,8 +1,8 @@
 """Streaming jobs over the invoice and line feeds.
 
-Every job keeps its change logs and checkpoints under ``<root>/<namespace>/streams/``;
-running a job again with the same folders resumes from its checkpoints and, once all
-input is consumed, yields the same tables.
+Every job keeps its change logs, checkpoints and output tables under one folder; running a
+job again with the same folder resumes from its checkpoints and, once all input is consumed,
+yields the same tables.
 """
 
 from __future__ import annotations
@@ -12,66 +12,49 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.streaming import incremental, ingest
+from tallybook.plans.publish import publish_load
+from tallybook.streaming import ingest, upserts
 
 
 @dataclass(frozen=True)
 class StreamFolders:
-    """Where a streaming job keeps its logs, checkpoints and upserted aggregates."""
+    """Where a streaming job keeps its logs, checkpoints and tables."""
 
     base: str
 
-    @classmethod
-    def under(cls, root: str, namespace: str) -> "StreamFolders":
-        return cls(os.path.join(root, namespace, "streams"))
-
     def log(self, table: str) -> str:
         return os.path.join(self.base, f"{table}_changes")
 
     def checkpoint(self, name: str) -> str:
         return os.path.join(self.base, "checkpoints", name)
 
-    def aggregate(self, name: str) -> str:
-        return os.path.join(self.base, name)
-
-
-def stream_invoices(
-    spark: SparkSession, invoice_feed: str, buyers: DataFrame, folders: StreamFolders, files_per_trigger: int = 1,
-    state_partitions: int | None = None,
-) -> DataFrame:
-    """Ingest invoice headers as a stream; the accepted invoice table once all input is consumed."""
-    stream = ingest.feed_stream(spark, invoice_feed, "invoice", files_per_trigger)
-    with ingest.state_partitions(spark, state_partitions):
-        ingest.run_latest_version_stream(stream, "invoice", folders.log("invoice"), folders.checkpoint("invoice"))
-    return ingest.streamed_invoices(spark, folders.log("invoice"), buyers).accepted
+    @property
+    def sales(self) -> str:
+        return os.path.join(self.base, "sales")
 
 
-def stream_invoice_lines(
-    spark: SparkSession, line_feed: str, invoices: DataFrame, products: DataFrame, folders: StreamFolders,
-    files_per_trigger: int = 1, state_partitions: int | None = None,
-) -> DataFrame:
-    """Ingest invoice lines as a stream; the accepted line table judged against the final parents."""
-    stream = ingest.feed_stream(spark, line_feed, "inv_line", files_per_trigger)
-    with ingest.state_partitions(spark, state_partitions):
-        ingest.run_latest_version_stream(stream, "inv_line", folders.log("inv_line"), folders.checkpoint("inv_line"))
-    return ingest.streamed_lines(spark, folders.log("inv_line"), invoices, products).accepted
+def _append(spark: SparkSession, feed: str, table: str, folders: StreamFolders, files_per_trigger: int) -> None:
+    ingest.append_feed(spark, feed, table, folders.log(table), folders.checkpoint(table), files_per_trigger)
 
 
-def stream_invoice_totals(
-    spark: SparkSession, invoice_feed: str, line_feed: str, buyers: DataFrame, products: DataFrame,
-    folders: StreamFolders, files_per_trigger: int = 1, state_partitions: int | None = None,
-) -> DataFrame:
-    """Maintain each invoice's total as headers, lines and corrections arrive."""
-    base = folders.aggregate("sales_state")
-    incremental.run(spark, invoice_feed, line_feed, buyers, products, base, files_per_trigger, state_partitions)
-    return incremental.invoice_totals(spark, base)
+def stream_invoices(spark: SparkSession, invoice_feed: str, buyers: DataFrame, folders: StreamFolders, files_per_trigger: int = 1) -> DataFrame:
+    """Ingest invoice headers as a stream, then publish the invoice table and its quarantine."""
+    _append(spark, invoice_feed, "invoice", folders, files_per_trigger)
+    return publish_load(spark, ingest.streamed_invoices(spark, folders.log("invoice"), buyers), folders.base, "invoice")
 
 
-def stream_daily_sales(
-    spark: SparkSession, invoice_feed: str, line_feed: str, buyers: DataFrame, products: DataFrame,
-    folders: StreamFolders, files_per_trigger: int = 1, state_partitions: int | None = None,
+def stream_invoice_lines(
+    spark: SparkSession, line_feed: str, invoices: DataFrame, products: DataFrame, folders: StreamFolders, files_per_trigger: int = 1
 ) -> DataFrame:
-    """Keep daily sales up to date as headers, lines and corrections arrive."""
-    base = folders.aggregate("sales_state")
-    incremental.run(spark, invoice_feed, line_feed, buyers, products, base, files_per_trigger, state_partitions)
-    return incremental.daily_sales(spark, base)
+    """Ingest invoice lines as a stream, then publish the line table, judged against the final parents."""
+    _append(spark, line_feed, "inv_line", folders, files_per_trigger)
+    return publish_load(spark, ingest.streamed_lines(spark, folders.log("inv_line"), invoices, products), folders.base, "inv_line")
+
+
+def update_sales(
+    spark: SparkSession, invoice_feed: str, line_feed: str, buyers: DataFrame, products: DataFrame, folders: StreamFolders, files_per_trigger: int = 1
+) -> None:
+    """Ingest what arrived in both feeds and bring invoice totals and daily sales up to date."""
+    _append(spark, invoice_feed, "invoice", folders, files_per_trigger)
+    _append(spark, line_feed, "inv_line", folders, files_per_trigger)
+    upserts.update_sales(spark, folders.log("invoice"), folders.log("inv_line"), buyers, products, folders.sales)

@@ -1,13 +1,10 @@
 """Batch merge of arriving invoice lines into the published line table.
 
-Batches are the groups of rows sharing a ``batch_ts`` and are applied in ``batch_ts``
-order.  They are applied in groups (by default one calendar month of arrivals per
-group), several groups per write: applying a group at once is the same as applying its
-batches one by one, because within and across groups the newest version of a key wins.  Each applied group
-is appended to the change log under its own name, so a stopped job resumes at the first
-group not yet in the log and re-applying a group changes nothing.  The final table is
-judged with the rules of the line load against the given parents and written as a new
-committed run together with its quarantine.
+Batches are the groups of rows sharing a ``batch_ts`` and count in that order: the newest
+version of a line wins, so applying several batches in one write equals applying them one by
+one.  A write goes to a folder of its own, and only when it is complete are its batches listed
+as applied.  So a stopped job resumes at the first batch that isn't, a half-written one is
+ignored, and applying a batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -17,85 +14,45 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.operators.load import load_invoice_lines
+from tallybook.operators.load import latest_versions, load_invoice_lines
 from tallybook.plans import storage
+from tallybook.plans.publish import publish_load
 from tallybook.schema import RAW
-from tallybook.streaming import changelog
 
 LINE_KEY = ["inv_number", "line_number"]
 
 
-def batch_groups(raw_lines: DataFrame, unit: str = "month") -> DataFrame:
-    """Arriving rows with the name of the group their batch belongs to."""
-    # Named with a prefix so that the log's partition values stay text when read back.
-    return raw_lines.withColumn(
-        "_group", F.concat(F.lit("batches-"), F.date_format(F.date_trunc(unit, F.col("batch_ts")), "yyyyMMddHHmmss"))
-    )
+def _applied(spark: SparkSession, base: str) -> DataFrame:
+    """Applied batches and the folder that holds each: ``batch_ts, path``."""
+    path = os.path.join(base, "applied")
+    return spark.read.parquet(path) if storage.exists(spark, path) else spark.createDataFrame([], "batch_ts timestamp, path string")
 
 
-def merge_line_batches(
-    spark: SparkSession,
-    raw_lines: DataFrame,
-    invoices: DataFrame,
-    products: DataFrame,
-    root: str,
-    namespace: str,
-    unit: str = "month",
-    stop_after: int | None = None,
-    groups_per_write: int = 12,
-) -> DataFrame:
-    """Apply every unapplied batch group in order; return the merged, accepted line table.
-
-    Pending groups are applied oldest first, ``groups_per_write`` at a time: each write
-    selects its groups by a ``batch_ts`` range, which reaches the Parquet scan, and
-    writes one log partition per group.  ``stop_after`` applies at most that many groups
-    and returns, as a stop would.
-    """
-    log_path = os.path.join(root, namespace, "line_changes")
-    starts = (
-        batch_groups(raw_lines, unit)
-        .select(F.date_trunc(unit, F.col("batch_ts")).alias("start"), F.col("_group"))
-        .filter(F.col("start").isNotNull())
-        .distinct()
-    )
-    # One row per arrival period, bounded by the calendar, not by the data.
-    names = dict(starts.collect())
-    periods = sorted(names)
-    applied = changelog.applied_units(spark, log_path)
-    pending = [p for p in periods if names[p] not in applied]
+def apply_batches(spark: SparkSession, raw_lines: DataFrame, base: str, stop_after: int | None = None) -> None:
+    """Store the lines of every batch not applied yet, or of the ``stop_after`` oldest of them."""
+    batches = raw_lines.select("batch_ts").distinct().alias("b")
+    applied = _applied(spark, base).alias("a")
+    pending = batches.join(applied, F.col("b.batch_ts").eqNullSafe(F.col("a.batch_ts")), "left_anti")
     if stop_after is not None:
-        pending = pending[:stop_after]
-    for i in range(0, len(pending), groups_per_write):
-        chunk = pending[i : i + groups_per_write]
-        following = [p for p in periods if p > chunk[-1]]
-        in_range = F.col("batch_ts") >= F.lit(chunk[0])
-        if following:
-            in_range = in_range & (F.col("batch_ts") < F.lit(following[0]))
-        rows = batch_groups(raw_lines.filter(in_range), unit).withColumnRenamed("_group", changelog.UNIT_COLUMN)
-        rows.write.mode("append").partitionBy(changelog.UNIT_COLUMN).parquet(log_path)
-    return merged_lines(spark, log_path, invoices, products)
-
+        pending = pending.orderBy("batch_ts").limit(stop_after)
+    pending = storage.materialize(pending, "pending-batches").withColumnRenamed("batch_ts", "pending_ts")
+    if pending.isEmpty():
+        return
+    path = os.path.join(base, f"lines-{storage.new_run_id()}")
+    raw_lines.join(pending, F.col("batch_ts").eqNullSafe(F.col("pending_ts")), "left_semi").write.mode("errorifexists").parquet(path)
+    pending.select(F.col("pending_ts").alias("batch_ts"), F.lit(path).alias("path")).write.mode("append").parquet(os.path.join(base, "applied"))
 
-def merged_lines_load(spark: SparkSession, log_path: str, invoices: DataFrame, products: DataFrame):
-    cols = RAW["inv_line"].column_names
-    current = changelog.read_latest(spark, log_path, LINE_KEY, cols)
-    return load_invoice_lines(current, invoices, products)
-
-
-def merged_lines(spark: SparkSession, log_path: str, invoices: DataFrame, products: DataFrame) -> DataFrame:
-    """The accepted lines of the merged log (latest version per key, judged)."""
-    return merged_lines_load(spark, log_path, invoices, products).accepted
 
+def merge_line_batches(
+    spark: SparkSession, raw_lines: DataFrame, invoices: DataFrame, products: DataFrame, root: str, namespace: str, stop_after: int | None = None
+) -> DataFrame:
+    """Apply the unapplied batches, then publish the merged table and its quarantine; the table.
 
-def publish_merged_lines(spark: SparkSession, log_path: str, invoices: DataFrame, products: DataFrame, root: str, namespace: str) -> str:
-    """Compact the merged lines and their quarantine into a new committed run."""
-    run = storage.new_run_id()
-    loaded = merged_lines_load(spark, log_path, invoices, products).persisted()
-    try:
-        folder = storage.new_attempt(root, namespace, run)
-        loaded.accepted.write.mode("errorifexists").parquet(os.path.join(folder, "inv_line"))
-        loaded.rejected.write.mode("errorifexists").parquet(os.path.join(folder, "quarantine"))
-    finally:
-        loaded.unpersist()
-    storage.commit(spark, root, namespace, run, folder, ["inv_line", "quarantine"])
-    return run
+    Lines are judged by the rules of the line load against the given parents.
+    """
+    base = os.path.join(root, namespace, "line_batches")
+    apply_batches(spark, raw_lines, base, stop_after)
+    # One path per earlier run of this job.
+    paths = [r.path for r in _applied(spark, base).select("path").distinct().collect()]
+    lines = spark.read.parquet(*paths) if paths else spark.createDataFrame([], RAW["inv_line"].struct())
+    return publish_load(spark, load_invoice_lines(latest_versions(lines, LINE_KEY), invoices, products), root, namespace)

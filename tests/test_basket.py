@@ -62,3 +62,23 @@ def test_components_follow_paths_of_strong_edges(spark):
     got = dict(basket.co_purchase_components(_tables(spark), min_invoices=2).collect())
     # Edges with at least two shared invoices: A-B (4), A-C (2), B-C (2), C-D (2), F-G (3).
     assert got == {"A": "A", "B": "A", "C": "A", "D": "A", "E": "E", "F": "F", "G": "F", "H": "H"}
+
+
+def _lines(spark, baskets):
+    # Only the line table matters here; its rows are made up for the tests.
+    rows = [(n, i + 1, p, 1, money("1.00"), ts("2004-01-01")) for n, items in enumerate(baskets) for i, p in enumerate(items)]
+    return raw_tables(spark, inv_line=rows)
+
+
+def test_a_long_path_is_one_component(spark):
+    path = [f"P{k:03}" for k in range(150)]
+    got = basket.co_purchase_components(_lines(spark, [p for pair in zip(path, path[1:]) for p in [pair]]), min_invoices=1)
+    assert {r.component for r in got.collect()} == {"P000"} and got.count() == 150
+
+
+def test_many_products_repeated_on_few_invoices(spark):
+    products = [f"P{k:03}" for k in range(30)]
+    pairs = basket.frequent_product_pairs(_lines(spark, [products] * 3), 0.9)
+    assert pairs.count() == 30 * 29 // 2
+    got = basket.co_purchase_components(_lines(spark, [products] * 3))
+    assert {r.component for r in got.collect()} == {"P000"}

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tallybook import queries as Q
-from tallybook.comparison import duckdb_rows
+from tests.comparison import duckdb_rows
 from tallybook.sql_statements import with_load_rules
 from tests.conftest import data_dir
 

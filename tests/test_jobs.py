@@ -1,15 +1,16 @@
 """Jobs that write: publishing, reruns, resumes, cascades, text round trips and snapshots."""
 
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallybook.operators import cascade, cleaning, integrity
-from tallybook.operators.load import load_exports
+from tallybook.operators.load import load_exports, load_vendors
 from tallybook.plans import publish, reports, storage
 from tallybook.schema import TABLE_NAMES
-from tallybook.sources import read_delimited_exports, read_raw_exports, write_delimited_export
-from tallybook.streaming import merge
+from tallybook.sources import read_delimited_exports, read_delimited_report, read_raw_exports, write_delimited_export
 from tests.builders import money, raw_tables, sales_fixture, ts
 from tests.conftest import data_dir
 
@@ -58,31 +59,51 @@ def test_nightly_run_writes_every_report_and_skips_them_on_rerun(spark):
     assert first == {name: job(tables, **params).count() for name, job, params in reports.NIGHTLY_REPORTS}
     second = dict(publish.nightly_report_run(spark, raw, root, "sales", "night1").collect())
     assert second == first
-    completed = spark.read.parquet(os.path.join(root, "sales", "reports", "night1", "completed"))
-    assert completed.count() == len(reports.NIGHTLY_REPORTS)
-    paths = dict(completed.select("report_name", "path").collect())
-    listing = spark.read.option("header", "true").csv(paths["invoice_totals"])
-    assert [r[0] for r in listing.collect()] == ["100", "101", "103", "104", "105"]
+    folder = os.path.join(root, "sales", "reports", "night1")
+    assert sorted(f for f in os.listdir(folder) if f[0] not in "._") == sorted(first)
+    # Every file reads back equal to its report, quotes and outer spaces included.
+    for name, job, params in reports.NIGHTLY_REPORTS:
+        report = job(tables, **params)
+        texts = report.select(*[F.col(c).cast("string").alias(c) for c in report.columns])
+        back = read_delimited_report(spark, os.path.join(folder, name), report.columns)
+        assert Counter(back.collect()) == Counter(texts.collect()), name
+
+
+def test_nightly_run_goes_on_after_a_stop(spark, monkeypatch):
+    raw, root = sales_fixture(spark), _root(spark)
+    write, written = publish.write_delimited_export, []
+
+    def failing(df, path):
+        if len(written) == 3:
+            raise OSError("the disk is full")
+        write(df, path)
+        written.append(path)
+
+    monkeypatch.setattr(publish, "write_delimited_export", failing)
+    with pytest.raises(OSError):
+        publish.nightly_report_run(spark, raw, root, "sales", "night1")
+    folder = os.path.join(root, "sales", "reports", "night1")
+    assert len([f for f in os.listdir(folder) if f[0] not in "._"]) == 3
+    monkeypatch.setattr(publish, "write_delimited_export", lambda df, path: (write(df, path), written.append(path)))
+    publish.nightly_report_run(spark, raw, root, "sales", "night1")
+    assert len(written) == len(reports.NIGHTLY_REPORTS)
+
+
+def test_newest_run_is_the_last_committed(spark):
+    root = _root(spark)
+    for run in ("run9", "run10"):
+        storage.commit(spark, root, "sales", run, f"/{run}", [])
+    assert storage.latest_run(spark, root, "sales") == "run10"
 
 
-def test_merge_resumes_after_a_stop_and_reapplies_idempotently(spark):
-    raw = read_raw_exports(spark, data_dir("odd"))
-    t = load_exports(raw).tables
+def test_single_loads_write_table_and_quarantine(spark):
+    # Made-up vendors: one lacks its state, one has a name that is too long.
+    vendors = [(1, "Orr", "Ed", "615", "223-3234", "TN", "Y"), (2, "Fay", "Al", "615", "223-3234", None, "N"), (3, "x" * 101, "Bo", "615", "223-3234", "KY", "Y")]
     root = _root(spark)
-    partial = merge.merge_line_batches(spark, raw.inv_line, t.invoice, t.product, root, "m", stop_after=5)
-    assert partial.count() < t.inv_line.count()
-    final = merge.merge_line_batches(spark, raw.inv_line, t.invoice, t.product, root, "m")
-    assert sorted(final.collect()) == sorted(t.inv_line.collect())
-    log = os.path.join(root, "m", "line_changes")
-    logged = spark.read.parquet(log).count()
-    assert logged == raw.inv_line.count()
-    merge.merge_line_batches(spark, raw.inv_line, t.invoice, t.product, root, "m")
-    assert spark.read.parquet(log).count() == logged  # nothing left to apply
-    first_group = sorted(merge.batch_groups(raw.inv_line).select("_group").distinct().collect())[0][0]
-    from tallybook.streaming import changelog
-
-    changelog.append_unit(merge.batch_groups(raw.inv_line).filter(F.col("_group") == first_group).drop("_group"), log, first_group)
-    assert sorted(merge.merged_lines(spark, log, t.invoice, t.product).collect()) == sorted(t.inv_line.collect())
+    table = publish.publish_load(spark, load_vendors(raw_tables(spark, vendor=vendors).vendor), root, "load_vendor", "r")
+    assert [r.vend_id for r in table.collect()] == [1]
+    rejected = publish.read_quarantine(spark, root, "load_vendor", "r")
+    assert sorted((r.key_text, r.reason) for r in rejected.collect()) == [("2", "missing"), ("3", "too_long")]
 
 
 def test_cascade_leaves_no_broken_reference(spark):
@@ -140,8 +161,6 @@ def test_purchase_snapshot_does_not_follow_later_changes(spark):
 
 
 def test_text_ingest_fails_on_a_malformed_line(spark, tmp_path):
-    import pytest
-
     from tallybook.sources.delimited import read_delimited_table
 
     # A made-up export whose second data line has too few fields.

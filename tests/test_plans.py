@@ -47,7 +47,28 @@ def test_product_buyer_summary_reads_lines_once(published):
 def test_newest_version_pick_is_limited_before_the_shuffle(spark):
     from tallybook import queries as Q
 
-    plan = _plan(Q.load_invoice_lines(spark, data_dir("sf0.001")))
+    plan = _plan(Q.published(spark, data_dir("sf0.001")).inv_line)
     partial = [line for line in plan.splitlines() if "WindowGroupLimit" in line and "Partial" in line]
     # One partial pick per feed (lines and invoice headers), each below its shuffle.
     assert len(partial) >= 2
+
+
+def test_lines_are_shuffled_three_times_for_invoice_totals(spark):
+    from tallybook import queries as Q
+
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(Q.invoice_totals(spark, data_dir("sf0.001"))).splitlines()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    # Exchanges above the scan of the lines: the path from the root down to it.
+    scan = next(i for i, line in enumerate(plan) if "FileScan parquet" in line and "line_number" in line)
+    depth, exchanges = plan[scan].index("FileScan"), 0
+    for line in reversed(plan[:scan]):
+        at = len(line) - len(line.lstrip(" :+-*(0123456789)"))
+        if at < depth:
+            depth, exchanges = at, exchanges + ("Exchange hashpartitioning" in line)
+    assert exchanges == 3

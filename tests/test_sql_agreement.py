@@ -4,7 +4,7 @@ import pytest
 
 from tallybook import queries as Q
 from tallybook import sql_statements
-from tallybook.comparison import differences
+from tests.comparison import differences
 from tests.conftest import data_dir
 
 JOBS = [n for n in sql_statements.available() if hasattr(Q, n)]
