@@ -72,11 +72,13 @@ def _telling(counts: np.ndarray, share: np.ndarray) -> np.ndarray:
 
 def fit(grades: np.ndarray, slots: list[np.ndarray], levels: int, rounds: int = 150, penalty: float = 1e-4) -> GradeModel:
     """Maximum-likelihood weights and thresholds; every grade counts alike, however rare."""
-    flat = np.concatenate([*slots, np.zeros(0, np.int32)])
-    row = np.repeat(np.arange(len(slots)), [len(x) for x in slots])
+    joined = lambda rows: np.concatenate([*rows, np.zeros(0, np.int32)])
+    counts = [np.bincount(joined([x for x, g in zip(slots, grades, strict=True) if g == k]), minlength=SLOTS) for k in range(levels)]
     share = np.bincount(grades, minlength=levels)
-    telling = _telling(np.bincount(grades[row] * SLOTS + flat, minlength=levels * SLOTS).reshape(levels, SLOTS), share)
-    row, flat = row[telling[flat]], flat[telling[flat]]
+    telling = _telling(np.array(counts), share)
+    slots = [x[telling[x]] for x in slots]
+    flat = joined(slots)
+    row = np.repeat(np.arange(len(slots), dtype=np.int32), [len(x) for x in slots])
     used, flat = np.unique(flat, return_inverse=True)
     weight = (1 / np.maximum(share, 1))[grades] / max(1, (share > 0).sum())
 
