@@ -7,8 +7,9 @@ threshold; linked documents form a component, named by its smallest id.
    minima of a band share a bucket.  At a similarity of 0.8 a pair misses every bucket once in
    300,000.  Only the low two bits of each minimum are kept, packed into three numbers.
 2. Documents with the same set are represented by one of them.
-3. In each bucket all members are compared with the smallest one: first by the packed bits,
-   whose agreement estimates the similarity after correction for chance, then exactly.
+3. In each bucket all members are compared with the smallest one by the packed bits, whose
+   agreement estimates the similarity after correction for chance.  Each document is then
+   compared exactly with the one of these with which it shares most buckets.
 4. Documents that look at least half as similar as the threshold asks form a family.  Those that
    step 3 left outside the largest part of their family meet all of it, in blocks of full sets.
    Each such task returns only the links that join parts, so no link is lost where it matters,
@@ -189,7 +190,9 @@ def _rest_of_families(similar: DataFrame, links: DataFrame, sets: DataFrame, per
     parts = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
     placed = materialize(families.join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id")), "families")
     sizes = placed.groupBy("family", "part").agg(F.count(F.lit(1)).alias("n"))
-    sizes = sizes.groupBy("family").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n")).filter("n > main.n")
+    sizes = sizes.groupBy("family").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n"))
+    # The only pair of a family of two was compared already.
+    sizes = sizes.filter("n > 2 and n > main.n")
     blocks = sizes.select("family", F.col("main.part").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("lefts"), F.ceil(F.col("n") / BLOCK).alias("rights"))
     mixed = placed.join(blocks, "family").join(sets, "doc_id")
     block = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
@@ -230,10 +233,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = materialize(placed.join(buckets.select("bucket", "y"), "bucket"), "buckets")
 
     pair = [F.col("y.id").alias("a"), F.col("id").alias("b")]
-    similar = members.filter(_similar(percent // 2, 0)).select(*pair, _similar(percent, ERRORS).alias("near")).distinct()
-    similar = materialize(similar, "similar")
+    similar = members.filter(_similar(percent // 2, 0)).select(*pair, _similar(percent, ERRORS).alias("near"))
+    similar = materialize(similar.groupBy("a", "b", "near").agg(F.count(F.lit(1)).alias("n")), "similar")
     sets = _sets_of(similar.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), texts, shingle_words)
-    links = _confirmed(similar.filter("near").select("a", "b"), sets, percent)
+    # Of a document's candidates, the one with which it shares most buckets comes first.
+    nearest = similar.filter("near").groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a"))
+    links = _confirmed(nearest.select("a", "b"), sets, percent)
     more = _rest_of_families(similar.select("a", "b"), links, sets, percent)
 
     every = links.union(more).union(copies.select(F.col("rep").alias("a"), F.col("doc_id").alias("b")))

@@ -23,7 +23,7 @@ _STYLES = 3 * 32  # the first slots: three measures in 32 steps
 STEM_BYTES = 5  # words also count by their beginning, which compounds and inflections share
 LEAST_DOCUMENTS = 5  # a feature in fewer rated documents gets no weight
 LEAST_CHI_SQUARE = 20.0  # nor does one that is spread over the grades about as by chance
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 10_000
 
 
 @dataclass(frozen=True)
