@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.decontaminate import find_contamination
 from tallybook.llm.jobs import LEAST_GOOD, rated_model
-from tallybook.llm.mixing import mix_sources
+from tallybook.llm.mixing import repeat_to_weights
 from tallybook.llm.near_duplicates import near_duplicates
 from tallybook.llm.quality import GOOD, keep_graded
 from tallybook.llm.sharding import assign_shards
@@ -47,17 +47,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources have weights 1, 2, 3 in turn.
-
-    Rows that repeat an id within a source all get the most copies that one of them has.
-    """
-    mixed = mix_sources(docs, weights=(1, 2, 3), most=3)
-    copies = mixed.groupBy(F.col("doc_id").alias("of_id"), F.col("source").alias("of_source")).agg(F.max("copies").alias("copies")).filter("copies > 0")
-    copies = materialize(copies, "copies")
-    same = docs["doc_id"].eqNullSafe(copies["of_id"]) & docs["source"].eqNullSafe(copies["of_source"])
-    number = next(n for n in (f"copy{k}" for k in range(len(docs.columns) + 1)) if n not in docs.columns)
-    every = F.explode(F.sequence(F.lit(1), copies["copies"].cast("int"))).alias(number)
-    return docs.join(copies, same).select(*[docs[c] for c in docs.columns], every).drop(number)
+    """Repeat or leave out documents so that sources have weights 1, 2, 3 in turn."""
+    return repeat_to_weights(docs, weights=(1, 2, 3), most=3)
 
 
 def pack_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
