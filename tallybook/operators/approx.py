@@ -1,22 +1,22 @@
 """Fast estimates with stated error bounds.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``); its sketches
-merge map-side, so a product or day holding a large share of lines costs no more than
-any other.  Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``),
+Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``); they merge map-side,
+so a product or day holding a large share of lines costs no more than any other, and they
+stay small where there are few buyers.  Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``),
 whose rank error is at most ``n / accuracy``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.plans.reports import invoice_amounts
 from tallybook.schema import Tables
 
-# Relative standard deviation of the distinct-count sketches: about 1%, so estimates
-# stay well inside a 5% error band.
-DISTINCT_RSD = 0.01
+# Logarithm of the buckets of a distinct-count sketch: a relative standard deviation of under
+# 1%, so estimates stay well inside a 5% error band.
+SKETCH_BITS = 14
 
 # Quantile summary accuracy: rank error at most n / 10000, far inside 1% of n.
 QUANTILE_ACCURACY = 10_000
@@ -29,19 +29,19 @@ def _buyer_lines(t: Tables) -> DataFrame:
     return t.inv_line.select("inv_number", "prod_code").join(t.invoice.select("inv_number", "cus_id"), "inv_number")
 
 
+def _distinct_buyers() -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg("cus_id", SKETCH_BITS)).alias("buyers_est")
+
+
 def approx_distinct_buyers(t: Tables) -> DataFrame:
     """Estimated distinct buyers per product with lines."""
-    return _buyer_lines(t).groupBy("prod_code").agg(
-        F.approx_count_distinct("cus_id", DISTINCT_RSD).cast("bigint").alias("buyers_est")
-    )
+    return _buyer_lines(t).groupBy("prod_code").agg(_distinct_buyers())
 
 
 def approx_daily_buyers(t: Tables) -> DataFrame:
     """Estimated distinct buyers with lines per invoice date."""
     invoices = t.invoice.select("inv_number", "cus_id", "inv_date").join(t.inv_line.select("inv_number"), "inv_number", "left_semi")
-    return invoices.groupBy("inv_date").agg(
-        F.approx_count_distinct("cus_id", DISTINCT_RSD).cast("bigint").alias("buyers_est")
-    )
+    return invoices.groupBy("inv_date").agg(_distinct_buyers())
 
 
 def approx_invoice_total_quantiles(t: Tables, quantiles: tuple[float, ...] = QUANTILES) -> DataFrame:

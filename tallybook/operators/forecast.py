@@ -3,7 +3,7 @@
 History is units per product and calendar month, months without lines counting 0,
 from the first to the last month with published invoices.  For each product the
 forecast is the mean of its last k months, with k chosen from ``ORDERS`` by a backtest
-on the product's own history: at each of the last ``BACKTEST_ORIGINS`` months, the
+on the product's own history: at each month with ``max(ORDERS)`` months before it, the
 k-month mean is scored against the next ``HORIZON`` months, and the k with the smallest
 mean absolute error wins (k = 1 repeats the last month).  All of it is window
 functions over a product's monthly series, whose length is the number of months, not
@@ -19,7 +19,6 @@ from tallybook.schema import Tables
 
 ORDERS = (1, 2, 3, 6, 12)
 HORIZON = 3
-BACKTEST_ORIGINS = 12
 
 
 def monthly_units(t: Tables) -> DataFrame:
@@ -64,9 +63,7 @@ def demand_forecast(t: Tables) -> DataFrame:
         cols[f"err_{k}"] = sum(errors[1:], errors[0]) / F.lit(HORIZON)
         cols[f"mean_{k}"] = F.avg("units").over(ordered.rowsBetween(-(k - 1), 0))
     scored = indexed.withColumns(cols)
-    origin = (F.col("idx") >= F.lit(max(ORDERS))) & (F.col("idx") + F.lit(HORIZON - 1) <= F.col("last_idx")) & (
-        F.col("idx") > F.col("last_idx") - F.lit(HORIZON - 1 + BACKTEST_ORIGINS)
-    )
+    origin = (F.col("idx") >= F.lit(max(ORDERS))) & (F.col("idx") + F.lit(HORIZON - 1) <= F.col("last_idx"))
     per_product = scored.groupBy("prod_code").agg(
         *[F.avg(F.when(origin, F.col(f"err_{k}"))).alias(f"err_{k}") for k in ORDERS],
         *[F.max_by(F.col(f"mean_{k}"), F.col("idx")).alias(f"mean_{k}") for k in ORDERS],

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybook.plans.storage import materialize
 
 def top_by_value(df: DataFrame, value: str, k: int, rank_name: str = "rank") -> DataFrame:
     """Rows with ``1 + count(value strictly higher) <= k``, ties at the cut included."""
@@ -36,7 +37,8 @@ def strictly_better_counts(df: DataFrame, value: str, larger_is_better: bool, pa
     # Sort from best to worst so that the rows before a value are exactly the better ones.
     order = F.col(value).desc() if larger_is_better else F.col(value).asc()
     n_parts = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = counts.repartitionByRange(int(n_parts), order).withColumn("_part", F.spark_partition_id())
+    # Written once, because a second range partitioning might draw other borders.
+    ranged = materialize(counts.repartitionByRange(int(n_parts), order).withColumn("_part", F.spark_partition_id()), "ranges")
     within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
     part_totals = ranged.groupBy("_part").agg(F.sum("_n").alias("_total"))
