@@ -9,6 +9,8 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from tallybook.operators import approx, basket, cascade, cleaning, feeds, foreca
 from tallybook.operators.load import load_exports
 from tallybook.plans import publish, reports, sales, storage
 from tallybook.schema import Tables
-from tallybook.sources import read_raw_exports
-from tallybook.streaming import merge
+from tallybook.sources import read_raw_exports, read_raw_table
+from tallybook.streaming import jobs, merge, upserts
 
 
 def published(spark: SparkSession, source_dir: str) -> Tables:
@@ -111,19 +113,19 @@ def inactive_balance_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.inactive_balance_summary(published(spark, source_dir))
 
 
-def customers_without_product(spark: SparkSession, source_dir: str) -> DataFrame:
+def customers_without_product(spark: SparkSession, source_dir: str, description: str = reports.DEFAULT_DESCRIPTION) -> DataFrame:
     """All buyers except those who ever bought a product with the description, idle buyers included."""
-    return reports.customers_without_product(published(spark, source_dir), reports.DEFAULT_DESCRIPTION)
+    return reports.customers_without_product(published(spark, source_dir), description)
 
 
-def product_buyer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_buyer_summary(spark: SparkSession, source_dir: str, description: str = reports.DEFAULT_DESCRIPTION) -> DataFrame:
     """For buyers of the product: its lines and units against all of their lines, in one pass."""
-    return reports.product_buyer_summary(published(spark, source_dir), reports.DEFAULT_DESCRIPTION)
+    return reports.product_buyer_summary(published(spark, source_dir), description)
 
 
-def high_volume_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def high_volume_customers(spark: SparkSession, source_dir: str, min_units: int = reports.DEFAULT_MIN_UNITS) -> DataFrame:
     """Buyers whose units over all their lines reach the threshold (returns count negative)."""
-    return reports.high_volume_customers(published(spark, source_dir), reports.DEFAULT_MIN_UNITS)
+    return reports.high_volume_customers(published(spark, source_dir), min_units)
 
 
 def products_without_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -131,14 +133,14 @@ def products_without_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.products_without_vendor(published(spark, source_dir))
 
 
-def product_vendor_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_vendor_lookup(spark: SparkSession, source_dir: str, description: str = reports.DEFAULT_DESCRIPTION) -> DataFrame:
     """Vendor and previous-order flag of each product with the description; no vendor, no row."""
-    return reports.product_vendor_lookup(published(spark, source_dir), reports.DEFAULT_DESCRIPTION)
+    return reports.product_vendor_lookup(published(spark, source_dir), description)
 
 
-def products_stocked_before(spark: SparkSession, source_dir: str) -> DataFrame:
+def products_stocked_before(spark: SparkSession, source_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
     """Products stocked before 1 January of the year, oldest first."""
-    return reports.products_stocked_before(published(spark, source_dir), reports.DEFAULT_YEAR)
+    return reports.products_stocked_before(published(spark, source_dir), year)
 
 
 def _raw(spark: SparkSession, source_dir: str) -> Tables:
@@ -373,6 +375,21 @@ def merge_line_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge.merge_line_batches(spark, _raw(spark, source_dir).inv_line, t.invoice, t.product, storage.output_root(spark), namespace)
 
 
+def stream_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take in the feed files that arrived since the last call; daily sales up to then.
+
+    Next to the exports of customers, vendors and products, ``source_dir`` holds the folders
+    ``invoice_feed`` and ``inv_line_feed``, into which each delivery is put as Parquet files.
+    """
+    buyers = load.load_buyers(read_raw_table(spark, source_dir, "buyer")).accepted
+    vendors = load.load_vendors(read_raw_table(spark, source_dir, "vendor")).accepted
+    products = load.load_products(read_raw_table(spark, source_dir, "product"), vendors).accepted
+    invoices, lines = (os.path.join(source_dir, f"{name}_feed") for name in ("invoice", "inv_line"))
+    folders = jobs.StreamFolders(os.path.join(storage.output_root(spark), "streams"))
+    jobs.update_sales(spark, invoices, lines, buyers, products, folders)
+    return upserts.daily_sales(spark, folders.sales)
+
+
 def vendor_reorder_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per vendor (products without vendor as one group): what restocking to the reorder level costs."""
     return sales.vendor_reorder_value(published(spark, source_dir))

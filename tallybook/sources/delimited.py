@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from tallybook.schema import RAW, TABLE_NAMES, Tables
 from tallybook.text_format import NULL_MARKER
 
+ARRIVAL = "batch_ts"
+
 _READ_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -33,14 +35,23 @@ _READ_OPTIONS = {
 }
 
 
-def _text_schema(name: str) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in RAW[name].column_names])
+def _text_schema(columns: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
 def read_delimited_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one export file (or folder of part files) and cast fields to the raw types."""
+    """Read one export file (or folder of part files) and cast fields to the raw types.
+
+    Where a feed's files lack the last column, the time of arrival, their rows arrived when
+    the file was written.
+    """
     spec = RAW[name]
-    text = spark.read.options(**_READ_OPTIONS).schema(_text_schema(name)).csv(path)
+    columns = list(spec.column_names)
+    read = spark.read.options(**_READ_OPTIONS)
+    if columns[-1] == ARRIVAL and len(read.csv(path).columns) == len(columns) - 1:
+        text = read.schema(_text_schema(columns[:-1])).csv(path).withColumn(ARRIVAL, F.col("_metadata.file_modification_time"))
+    else:
+        text = read.schema(_text_schema(columns)).csv(path)
     return text.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
 
 

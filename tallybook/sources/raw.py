@@ -1,4 +1,4 @@
-"""Read the raw exports stored as one Parquet dataset per table."""
+"""Read the raw exports: one Parquet dataset per table, or one delimited text file."""
 
 from __future__ import annotations
 
@@ -6,12 +6,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybook.plans.storage import folder_exists
 from tallybook.schema import RAW, TABLE_NAMES, Tables
+from tallybook.sources.delimited import read_delimited_table
 
 
 def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw export read with its declared schema (no footer inference), in declared order."""
-    return spark.read.schema(RAW[name].struct()).parquet(os.path.join(folder, f"{name}.parquet"))
+    """One raw export read with its declared schema (no footer inference), in declared order.
+
+    ``<name>.parquet`` is read, or ``<name>.csv`` where only that is there.
+    """
+    path, text = (os.path.join(folder, f"{name}.{kind}") for kind in ("parquet", "csv"))
+    if folder_exists(spark, text) and not folder_exists(spark, path):
+        return read_delimited_table(spark, text, name)
+    return spark.read.schema(RAW[name].struct()).parquet(path)
 
 
 def read_raw_exports(spark: SparkSession, folder: str) -> Tables:

@@ -59,6 +59,8 @@ def test_off_list_and_unsold(tables):
     assert got["HK-9"] == (1, 1, 0, "0.95")
     assert got["SAW"] == (3, 1, 0, "127.97")
     assert sales.unsold_products(tables).count() == 0
+    without_saws = tables.with_table("inv_line", tables.inv_line.filter("prod_code <> 'SAW'"))
+    assert [r.prod_code for r in sales.unsold_products(without_saws).collect()] == ["SAW"]
 
 
 def test_reorder_lists(tables):
