@@ -8,9 +8,11 @@ threshold; linked documents form a component, named by its smallest id.
    300,000.  Only the low two bits of each minimum are kept, packed into three numbers.
 2. Documents with the same set are represented by one of them.
 3. In each bucket all members are compared with the smallest one by the packed bits, whose
-   agreement estimates the similarity after correction for chance.  Each document is then
+   agreement estimates the similarity after correction for chance.  Members that look unlike the
+   smallest one meet all others of the bucket in the same way, in blocks.  Each document is then
    compared exactly with the one of these with which it shares most buckets.
-4. Documents that look at least half as similar as the threshold asks form a family.  Those that
+4. Documents that looked at least half as similar to the smallest one as the threshold asks, or
+   near to another, form a family, so both ends of every near pair are in one.  Those that
    step 3 left outside the largest part of their family meet all of it, in blocks of full sets.
    Each such task returns only the links that join parts, so no link is lost where it matters,
    and a group of many copies is never expanded into all its pairs.
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallybook.llm.words import groups, mix, numbers, split_words
@@ -35,7 +37,7 @@ HASHES = BANDS * ROWS
 # The packed bits of a pair at the threshold agree less than this many standard errors below
 # the expected number in about one of 3 million cases.
 ERRORS = 5.0
-BLOCK = 1000  # sets on each side of a block comparison
+BLOCK = 1000  # documents on each side of a block comparison
 _EVEN_BITS = 0x5555555555555555
 
 _SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, s0 long, s1 long, s2 long"
@@ -105,22 +107,77 @@ def _shingle_sets(size: int):
     return run
 
 
-def _similar(percent: int, errors: float):
-    """Condition on ``id`` and its bucket's ``y``: set sizes allow this similarity, and the packed
-    bits agree at most ``errors`` standard errors less than it implies.
+def _agreement(percent: int, errors: float) -> float:
+    """Packed minima that agree at this similarity, less ``errors`` standard errors.
 
     Of two sets with similarity t, low bits agree with probability t + (1 - t) / 4.
     """
     t = percent / 100
     chance = t + (1 - t) / 4
-    needed = HASHES * chance - errors * (HASHES * chance * (1 - chance)) ** 0.5
+    return HASHES * chance - errors * (HASHES * chance * (1 - chance)) ** 0.5
+
+
+def _similar(percent: int, errors: float):
+    """Condition on ``id`` and its bucket's ``y``: set sizes allow this similarity, and the packed
+    bits agree at most ``errors`` standard errors less than it implies."""
     differing = F.lit(0)
     for s in ("s0", "s1", "s2"):
         d = F.col(s).bitwiseXOR(F.col(f"y.{s}"))
         both = d.bitwiseOR(F.shiftrightunsigned(d, 1)).bitwiseAND(F.lit(_EVEN_BITS))
         differing = differing + F.bit_count(both)
     fewer, more = F.least("n_shingles", "y.n_shingles"), F.greatest("n_shingles", "y.n_shingles")
-    return (F.col("id") != F.col("y.id")) & (fewer * 100 >= more * percent) & (F.lit(HASHES) - differing >= needed)
+    return (F.col("id") != F.col("y.id")) & (fewer * 100 >= more * percent) & (F.lit(HASHES) - differing >= _agreement(percent, errors))
+
+
+def _in_blocks(rows: DataFrame, group: str, node: str, apart: Column, columns: list[str]) -> GroupedData:
+    """Every block of a group's rows that are ``apart`` with every block of all its rows.
+
+    ``rows`` has the numbers of blocks on both sides in ``lefts`` and ``rights``.
+    """
+    block = lambda n: F.pmod(F.xxhash64(node), F.col(n))
+    upto = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    left = rows.filter(apart).select(group, *columns, F.lit(True).alias("apart"), block("lefts").alias("l"), upto("rights").alias("r"))
+    right = rows.select(group, *columns, F.lit(False).alias("apart"), upto("lefts").alias("l"), block("rights").alias("r"))
+    return left.union(right).groupBy(group, "l", "r")
+
+
+def _near_members(percent: int):
+    """Pairs of a bucket whose packed bits look near, as many as it takes to join its parts."""
+    needed = _agreement(percent, ERRORS)
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, parts, apart, n = (table.column(c).to_numpy().copy() for c in ("id", "part", "apart", "n_shingles"))
+        bits = [table.column(c).to_numpy().view(np.uint64) for c in ("s0", "s1", "s2")]
+        right = np.flatnonzero(~apart)
+        found: list[tuple[int, int]] = []
+        for k in np.flatnonzero(apart):
+            differing = np.zeros(len(right), dtype=np.int64)
+            for s in bits:
+                d = s[right] ^ s[k]
+                differing += np.bitwise_count((d | d >> np.uint64(1)) & np.uint64(_EVEN_BITS))
+            sizes = np.minimum(n[right], n[k]) * 100 >= np.maximum(n[right], n[k]) * percent
+            near = right[sizes & (HASHES - differing >= needed) & (parts[right] != parts[k])]
+            if len(near):
+                joined, first = np.unique(parts[near], return_index=True)
+                found += [(min(ids[k], x), max(ids[k], x)) for x in ids[near[first]]]
+                parts[np.isin(parts, joined)] = parts[k]
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def _rest_of_buckets(members: DataFrame, percent: int) -> DataFrame:
+    """Near pairs ``a, b`` of members that look unlike the smallest one of their bucket.
+
+    Such a member can be a near copy of any other, also of one that does look like the smallest.
+    """
+    unlike = ~_similar(percent // 2, 0)
+    rows = members.filter("id <> y.id").withColumn("unlike", unlike).withColumn("part", F.when(F.col("unlike"), F.col("id")).otherwise(F.col("y.id")))
+    sizes = rows.groupBy("bucket").agg(F.count_if("unlike").alias("apart"), F.count(F.lit(1)).alias("n")).filter("apart > 0 and n > 1")
+    blocks = sizes.select("bucket", F.ceil(F.col("apart") / BLOCK).alias("lefts"), F.ceil(F.col("n") / BLOCK).alias("rights"))
+    columns = ["id", "part", "n_shingles", "s0", "s1", "s2"]
+    return _in_blocks(rows.join(blocks, "bucket"), "bucket", "id", F.col("unlike"), columns).applyInArrow(_near_members(percent), "a long, b long")
 
 
 def _sets_of(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
@@ -195,12 +252,8 @@ def _rest_of_families(similar: DataFrame, links: DataFrame, sets: DataFrame, per
     sizes = sizes.filter("n > 2 and n > main.n")
     blocks = sizes.select("family", F.col("main.part").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("lefts"), F.ceil(F.col("n") / BLOCK).alias("rights"))
     mixed = placed.join(blocks, "family").join(sets, "doc_id")
-    block = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
-    upto = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    columns = ["family", "doc_id", "part", "shingles"]
-    left = mixed.filter("part <> main").select(*columns, F.lit(True).alias("apart"), block("lefts").alias("l"), upto("rights").alias("r"))
-    right = mixed.select(*columns, F.lit(False).alias("apart"), upto("lefts").alias("l"), block("rights").alias("r"))
-    return left.union(right).groupBy("family", "l", "r").applyInArrow(_joining_links(percent), "a long, b long")
+    outside = F.col("part") != F.col("main")
+    return _in_blocks(mixed, "family", "doc_id", outside, ["doc_id", "part", "shingles"]).applyInArrow(_joining_links(percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -234,6 +287,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     pair = [F.col("y.id").alias("a"), F.col("id").alias("b")]
     similar = members.filter(_similar(percent // 2, 0)).select(*pair, _similar(percent, ERRORS).alias("near"))
+    similar = similar.union(_rest_of_buckets(members, percent).withColumn("near", F.lit(True)))
     similar = materialize(similar.groupBy("a", "b", "near").agg(F.count(F.lit(1)).alias("n")), "similar")
     sets = _sets_of(similar.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), texts, shingle_words)
     # Of a document's candidates, the one with which it shares most buckets comes first.

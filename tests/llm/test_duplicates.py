@@ -89,6 +89,17 @@ def test_near_duplicates(docs, rows, size):
         assert r.kept == (r.doc_id is None or r.doc_id == r.component_id)
 
 
+def test_near_duplicates_among_documents_of_shared_passages(spark):
+    # Made-up texts: small ones of some passages fill the buckets of large near copies of all.
+    pick = random.Random(8)
+    passages = [" ".join(f"w{pick.randrange(10**6)}" for _ in range(40)) for _ in range(36)]
+    texts = [(k, " ".join(p for i, p in enumerate(passages) if i in chosen)) for k in range(2500) for chosen in [set(pick.sample(range(36), 13))]]
+    whole = " ".join(passages)
+    texts += [(5000, whole), (5001, whole + " and some more words at the end of it")]
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got[5001] == got[5000] == 5000
+
+
 def test_repeated_passages(docs, rows):
     order = lambda i: float("inf") if i is None else i
     first = {}
