@@ -51,8 +51,10 @@ PART_NAMES = frozenset(
     "sponsor sponsored subscribe subscription toolbar widget".split()
 )
 
+# A head needs no rule: what it may hold is left out by itself, and any other text in it belongs to the page.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg|iframe|object|head)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*+(?<=/)>"
+    r"|<(script|style|noscript|template|title|textarea|svg|iframe|object)(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-z][^>]*+(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )

@@ -33,6 +33,16 @@ def test_main_text_of_a_page():
     )
 
 
+# Made-up sentences, long enough to be judged by their words.
+STORY = "It is the teeth that do the work, so look after them and they will look after you for years to come."
+TEASER = "This is the one that you will want to have in the house, and it is not much to ask for."
+
+
+@pytest.mark.parametrize("start", ["<head><title>Saws</title><meta charset=utf-8><body>", "<head><title>Saws</title>", '<svg class="x"/>', "<svg-icon></svg-icon>"])
+def test_unclosed_head_and_empty_drawings_end(start):
+    assert main_text(f"<html>{start}<p>{STORY}</p>") == STORY
+
+
 def test_main_text_of_odd_pages(spark):
     odd = [(1, None, None), (2, "u", ""), (3, "u", "<p>a < b"), (None, "u", "<article><p>One<p>Two</article"), (3, "u", "<p>a < b"), (4, "u", "<p x='" * 50)]
     got = extract_main_text(spark.createDataFrame([(*r, 1) for r in odd], "page_id long, url string, html string, text int")).collect()
