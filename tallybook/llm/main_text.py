@@ -1,18 +1,22 @@
 """Main text of web pages by two passes of block rules.
 
 A page is cut into blocks at its block elements.  Parts that the markup itself names as menus,
-adverts, notices, forms, comments and the like are left out, and if the page marks an article,
-so is everything outside it.  The first pass then judges each block by its text: much link text
-makes it bad, enough stop words for its length make it good, and the rest stay open.  In the
-second pass open blocks, mostly short ones, take the label of their nearest decided neighbours.
+adverts, notices, forms, comments and the like are left out, unless they hold the article.  The
+first pass then judges each block by its text: much link text makes it bad, enough stop words for
+its length make it good, and the rest stay open.  In the second pass open blocks, mostly short ones, take the label of their nearest decided neighbours.
+If the page marks an article and it holds most of what is kept, everything outside is left out.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -58,64 +62,69 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-z][^>]*+(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 _LETTERS = re.compile(r"[^\W\d_]+")
 _PARTS = re.compile(r"[^a-zA-Z]+|(?<=[a-z])(?=[A-Z])")
+# First words of names that tell what a page has around an element, such as "no-sidebar".
+STATES = frozenset("has no not with without".split())
+
+
+class Piece(NamedTuple):
+    """Text between two tags."""
+
+    block: int
+    text: str
+    linked: bool
+    article: tuple[int, ...] | None  # named parts around the start of its article
+    parts: tuple[int, ...]  # named parts around it
 
 
 @dataclass
 class Block:
     text: str
     link_chars: int
-    in_article: bool
+    pieces: list[Piece]
     good: bool | None = None
 
 
-def _names_a_part(name: str, attributes: str, in_article: bool) -> bool:
-    if name in LEFT_OUT or name == "header" and not in_article:
-        return True
-    if not attributes or name in ("html", "body", "article", "main") and "comment" not in attributes:
-        return False
-    words = (w.lower() for found in _NAMES.findall(attributes) for w in _PARTS.split("".join(found)))
-    return any(w in PART_NAMES for w in words) or bool(_HIDDEN.search(attributes))
+def _hidden(attributes: dict[str, str]) -> bool:
+    hidden = attributes.get("hidden", "until-found").lower() != "until-found"
+    return hidden or attributes.get("aria-hidden", "").lower() == "true" or bool(_NOT_SHOWN.search(attributes.get("style", "")))
 
 
-def blocks(html: str) -> list[Block]:
-    """Text blocks of a page in order, without the parts that the markup names as something else."""
-    out: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = []  # element, left out, in an article
-    text: list[str] = []
-    left_out = in_article = False
-    links = link_chars = at = 0
-
-    def close_block() -> None:
-        nonlocal link_chars
-        if text:
-            joined = " ".join(unescape("".join(text)).split())
-            if joined:
-                out.append(Block(joined, link_chars, in_article))
-            text.clear()
-        link_chars = 0
+def _names_a_part(attributes: dict[str, str]) -> bool:
+    for name in " ".join(attributes.get(x, "") for x in ("class", "id", "role")).split():
+        words = [w.lower() for w in _PARTS.split(name) if w]
+        if words and words[0] not in STATES and any(w in PART_NAMES for w in words):
+            return True
+    return False
+
+
+def _pieces(html: str) -> list[Piece]:
+    """Text of a page in order, without elements that are hidden or never part of an article."""
+    out: list[Piece] = []
+    stack: list[tuple[str, bool, tuple[int, ...] | None, tuple[int, ...]]] = []  # element, left out, article, named parts
+    left_out, article, parts = False, None, ()
+    links = at = block = named = 0
 
     def pop(k: int) -> None:
-        nonlocal left_out, in_article, links
+        nonlocal left_out, article, parts, links
         links -= sum(x[0] == "a" for x in stack[k:])
         del stack[k:]
-        left_out, in_article = stack[-1][1:] if stack else (False, False)
+        left_out, article, parts = stack[-1][1:] if stack else (False, None, ())
 
     for m in _TOKEN.finditer(html):
         if m.start() > at and not left_out:
-            text.append(html[at : m.start()])
-            link_chars += (m.start() - at) * (links > 0)
+            out.append(Piece(block, html[at : m.start()], links > 0, article, parts))
         at = m.end()
         name = (m[3] or "").lower()
         if not name:
             continue
         if name in BLOCKS:
-            close_block()
+            block += 1
         elif name == "br":
-            text.append(" ")
+            out.append(Piece(block, " ", False, article, ()))
         if m[2]:
             k = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
             if k is not None:
@@ -129,16 +138,67 @@ def blocks(html: str) -> list[Block]:
                     break
                 if stack[k][0] in BLOCKS:
                     break
-            left_out = left_out or _names_a_part(name, m[4], in_article)
-            in_article = in_article or name in ("article", "main")
+            left_out = left_out or name in LEFT_OUT or name == "header" and article is None
+            names_a_part = False
+            if m[4] and not left_out and (name not in ("html", "head", "body", "article", "main") or "comment" in m[4]):
+                attributes = {a.lower(): x or y or z for a, x, y, z in _ATTRIBUTE.findall(m[4])}
+                left_out, names_a_part = _hidden(attributes), _names_a_part(attributes)
+            if names_a_part:
+                named += 1
+                parts = (*parts, named)
+            elif article is None and name in ("article", "main"):
+                article = parts
             links += name == "a"
-            stack.append((name, left_out, in_article))
+            stack.append((name, left_out, article, parts))
     if not left_out:
-        text.append(html[at:])
-    close_block()
+        out.append(Piece(block, html[at:], False, article, parts))
+    return out
+
+
+def _joined(pieces: list[Piece], without: set[int]) -> list[Block]:
+    """Blocks with text, judged by it, when these named parts are left out."""
+    out = []
+    for _, group in groupby(pieces, key=attrgetter("block")):
+        own = [p for p in group if without.isdisjoint(p.parts)]
+        text = " ".join(unescape("".join(p.text for p in own)).split())
+        if text:
+            out.append(Block(text, sum(len(p.text) for p in own if p.linked), own))
+            out[-1].good = _judge(out[-1])
     return out
 
 
+def _parts_beside_the_article(pieces: list[Piece]) -> set[int]:
+    """Named parts, except those that hold most of the page's text or a marked article larger than the text outside all parts.
+
+    Most of the text means most of what the first pass finds good and most of what both passes keep:
+    an advert can be longer than a short article, or the only good block beside an odd one.  A marked
+    article outside all parts counts twice.
+    """
+    named = {k for p in pieces for k in p.parts}
+    if not named:
+        return named
+    kept = _kept(_joined(pieces, set()))
+    inside, good, marked = Counter(), Counter(), Counter()
+    every = every_good = free = 0
+    for b in kept:
+        for p in b.pieces:
+            n, n_good = len(p.text), len(p.text) * bool(b.good)
+            every += n * (2 if p.article is not None and not p.parts else 1)
+            every_good, free = every_good + n_good, free + n * (not p.parts)
+            for k in p.parts:
+                inside[k] += n
+                good[k] += n_good
+            for k in p.article or ():
+                marked[k] += n
+    return {k for k in named if (inside[k] * 2 <= every or good[k] * 2 <= every_good) and marked[k] <= free}
+
+
+def blocks(html: str) -> list[Block]:
+    """Text blocks of a page in order, without the parts that the markup names as something else."""
+    pieces = _pieces(html)
+    return _joined(pieces, _parts_beside_the_article(pieces))
+
+
 def _judge(block: Block) -> bool | None:
     """First pass: good, bad or open, from the block's own text."""
     if block.link_chars > MOST_LINK_TEXT * len(block.text):
@@ -150,14 +210,8 @@ def _judge(block: Block) -> bool | None:
     return None
 
 
-def main_text(html: str | None) -> str:
-    """The article of a page: its blocks, each with single spaces, joined by blank lines."""
-    found = blocks(html or "")
-    if any(b.in_article for b in found):
-        found = [b for b in found if b.in_article]
-    for b in found:
-        b.good = _judge(b)
-    # Second pass: an open block is bad only if the nearest decided blocks on both sides are.
+def _kept(found: list[Block]) -> list[Block]:
+    """Second pass: an open block is bad only if the nearest decided blocks on both sides are."""
     before: list[bool] = []
     last = True
     for b in found:
@@ -166,9 +220,19 @@ def main_text(html: str | None) -> str:
     last, kept = True, []
     for b, previous in zip(reversed(found), reversed(before), strict=True):
         if b.good or b.good is None and (previous or last):
-            kept.append(b.text)
+            kept.append(b)
         last = last if b.good is None else b.good
-    return "\n\n".join(reversed(kept))
+    return kept[::-1]
+
+
+def main_text(html: str | None) -> str:
+    """The article of a page: its blocks, each with single spaces, joined by blank lines."""
+    found = blocks(html or "")
+    kept = _kept(found)
+    marked = [b for b in found if b.pieces[-1].article is not None]
+    if marked:
+        kept = _kept(marked)
+    return "\n\n".join(b.text for b in kept)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,6 +38,19 @@ STORY = "It is the teeth that do the work, so look after them and they will look
 TEASER = "This is the one that you will want to have in the house, and it is not much to ask for."
 
 
+@pytest.mark.parametrize(
+    "attributes",
+    ['class="overflow-hidden"', 'style="overflow:hidden"', 'aria-hidden="false"', 'class="no-sidebar has-comments"', 'class="widget"', 'data-state="hidden"'],
+)
+def test_wrapper_of_the_article_stays(attributes):
+    assert main_text(f"<div {attributes}><p>{STORY}</p></div><div class='ad'>{TEASER}</div>") == STORY
+
+
+@pytest.mark.parametrize("attributes", ["hidden", 'hidden=""', 'aria-hidden="true"', 'style="color:red; display: none"'])
+def test_hidden_elements_are_left_out(attributes):
+    assert main_text(f"<p>{STORY}</p><div {attributes}>{TEASER}</div>") == STORY
+
+
 @pytest.mark.parametrize("start", ["<head><title>Saws</title><meta charset=utf-8><body>", "<head><title>Saws</title>", '<svg class="x"/>', "<svg-icon></svg-icon>"])
 def test_unclosed_head_and_empty_drawings_end(start):
     assert main_text(f"<html>{start}<p>{STORY}</p>") == STORY
