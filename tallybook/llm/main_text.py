@@ -230,7 +230,7 @@ def main_text(html: str | None) -> str:
     found = blocks(html or "")
     kept = _kept(found)
     marked = [b for b in found if b.pieces[-1].article is not None]
-    if marked:
+    if marked and 2 * sum(len(b.text) for b in kept if b.pieces[-1].article is not None) >= sum(len(b.text) for b in kept):
         kept = _kept(marked)
     return "\n\n".join(b.text for b in kept)
 

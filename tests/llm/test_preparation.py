@@ -51,6 +51,12 @@ def test_hidden_elements_are_left_out(attributes):
     assert main_text(f"<p>{STORY}</p><div {attributes}>{TEASER}</div>") == STORY
 
 
+def test_teasers_marked_as_articles_do_not_replace_the_text():
+    text = main_text(f"<div><p>{STORY}</p><p>{STORY}</p></div><article>{TEASER}</article>")
+    assert text.startswith(f"{STORY}\n\n{STORY}")
+    assert main_text(f"<p>{TEASER}</p><article><p>{STORY}</p><p>{STORY}</p></article>") == f"{STORY}\n\n{STORY}"
+
+
 @pytest.mark.parametrize("start", ["<head><title>Saws</title><meta charset=utf-8><body>", "<head><title>Saws</title>", '<svg class="x"/>', "<svg-icon></svg-icon>"])
 def test_unclosed_head_and_empty_drawings_end(start):
     assert main_text(f"<html>{start}<p>{STORY}</p>") == STORY
