@@ -31,6 +31,11 @@ def _text(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def _lower(text: Column) -> Column:
+    """Full lower case with one form of sigma, which otherwise depends on the letters around it."""
+    return F.translate(F.lower(text), "ς", "σ")
+
+
 def item_windows(benchmark: DataFrame, size: int) -> DataFrame:
     """Every window of every item: ``item_id, start, length, words``; words in lower-case A-Z."""
     words = _words(F.translate(_text(), UPPER, LOWER))
@@ -47,15 +52,15 @@ def _by_rarest_word(windows: DataFrame, docs: DataFrame) -> DataFrame:
     Words are compared in full lower case here: what is equal in lower-case A-Z is equal in
     full lower case too, so nothing is missed.
     """
-    vocabulary = materialize(windows.select(F.explode("words").alias("word")).select(F.lower("word").alias("word")).distinct(), "item-words")
+    vocabulary = materialize(windows.select(F.explode("words").alias("word")).select(_lower(F.col("word")).alias("word")).distinct(), "item-words")
     size = vocabulary.agg(F.coalesce(F.sum(F.octet_length("word") + 50), F.lit(0))).first()[0]
-    every = docs.select(F.explode(_words(F.lower(_text()))).alias("word"))
+    every = docs.select(F.explode(_words(_lower(_text()))).alias("word"))
     if size <= BLOCK_BYTES:
         every = every.join(F.broadcast(vocabulary), "word", "left_semi")
     counts = every.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     counts = materialize(vocabulary.join(counts, "word", "left").select("word", F.coalesce("n", F.lit(0)).alias("n")), "word-counts")
 
-    placed = windows.select("*", F.posexplode("words").alias("place", "one")).withColumn("word", F.lower("one"))
+    placed = windows.select("*", F.posexplode("words").alias("place", "one")).withColumn("word", _lower(F.col("one")))
     placed = placed.join(counts, "word")
     first = F.min(F.struct("n", "word", F.col("place").alias("offset"))).alias("first")
     return placed.groupBy("item_id", "words", "length").agg(first).select("item_id", "words", "length", F.col("first.word").alias("rarest"), F.col("first.offset").alias("offset"))
@@ -63,7 +68,7 @@ def _by_rarest_word(windows: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _occurrences(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Places of the windows in the documents: ``doc_id, mark, item_id, start, end``."""
-    split = docs.select("doc_id", F.xxhash64("text").alias("mark"), _words(_text()).alias("own"), _words(F.lower(_text())).alias("low"))
+    split = docs.select("doc_id", F.xxhash64("text").alias("mark"), _words(_text()).alias("own"), _words(_lower(_text())).alias("low"))
     tokens = split.select("doc_id", "mark", "own", F.posexplode("low").alias("at", "rarest"))
     met = tokens.join(F.broadcast(windows), "rarest")
     start = F.col("at") - F.col("offset")

@@ -144,6 +144,12 @@ def test_benchmark_passages(spark, docs, rows):
     assert sorted((str(r.doc_id), r.n_words, r.n_hit, r.item_ids) for r in got) == sorted(expected)
 
 
+def test_benchmark_passages_in_greek_capitals(spark):
+    texts = spark.createDataFrame([(1, "ΤΗΣ.ΑΛΛΑ ΚΑΙ")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "ΤΗΣ ΑΛΛΑ")], "item_id string, text string")
+    assert find_contamination(texts, items).first().n_hit == 2
+
+
 def test_empty_tables(docs, spark):
     empty = docs.limit(0)
     items = spark.createDataFrame([], "item_id string, text string")
