@@ -26,16 +26,22 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its shingles of five words.
 
-    Documents without words are linked with nothing and stay, as do all rows with a null id.  Of
-    rows that repeat an id, one stays.
+    Documents without words are linked with nothing and stay, as do all rows with a null id.  Rows
+    that repeat an id are told apart by their texts; of those that repeat both, one stays.
     """
-    found = materialize(near_duplicates(docs, shingle_words=5, percent=80), "near-duplicates")
-    rest = docs.join(found.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    repeated = found.filter("kept and doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    counts = docs.filter("doc_id is not null").groupBy("doc_id").count()
+    repeated = materialize(counts.filter("count > 1").select(F.col("doc_id").alias("repeated_id")), "repeated-ids")
+    keyed = docs.join(repeated, F.col("doc_id") == F.col("repeated_id"), "left")
+    # Above all usual ids, so that a document with an id of its own is kept first.
+    version = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).bitwiseOR(F.lit(1 << 62))
+    keyed = keyed.withColumn("row_id", F.when(F.col("repeated_id").isNull(), F.col("doc_id")).otherwise(version))
+    found = near_duplicates(keyed.select(F.col("row_id").alias("doc_id"), "text"), shingle_words=5, percent=80)
+    copies = materialize(found.filter("not kept").select(F.col("doc_id").alias("row_id")).distinct(), "near-duplicates")
+    rest = keyed.join(copies, "row_id", "left_anti")
     if repeated.isEmpty():
-        return rest
-    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return rest.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
+        return rest.select(docs.columns)
+    once = rest.filter("repeated_id is not null").dropDuplicates(["row_id"])
+    return rest.filter("repeated_id is null").select(docs.columns).union(once.select(docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

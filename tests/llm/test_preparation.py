@@ -177,6 +177,16 @@ def test_shards_are_even_and_keep_copies_together(spark, rated):
     assert assign_shards(rated.limit(0)).count() == 0
 
 
+def test_different_texts_of_one_id_stay(spark):
+    import corpus_pipeline
+
+    # Made-up texts: one id with two texts, one of them repeated and also under another id.
+    rows = [(1, "a b c d e f g"), (1, "h i j k l m n"), (1, "h i j k l m n"), (2, "h i j k l m n"), (3, "o p q r s t"), (None, "x"), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([rows[0], rows[3], rows[4], rows[5], rows[6]], key=str)
+
+
 def test_pipeline_stages(spark, rated, tmp_path):
     import corpus_pipeline
 
