@@ -174,15 +174,18 @@ def _rest_of_buckets(members: DataFrame, percent: int) -> DataFrame:
     """
     unlike = ~_similar(percent // 2, 0)
     rows = members.filter("id <> y.id").withColumn("unlike", unlike).withColumn("part", F.when(F.col("unlike"), F.col("id")).otherwise(F.col("y.id")))
-    sizes = rows.groupBy("bucket").agg(F.count_if("unlike").alias("apart"), F.count(F.lit(1)).alias("n")).filter("apart > 0 and n > 1")
+    sizes = rows.filter("unlike and n > 2").groupBy("bucket").agg(F.count(F.lit(1)).alias("apart"), F.max("n").alias("n"))
     blocks = sizes.select("bucket", F.ceil(F.col("apart") / BLOCK).alias("lefts"), F.ceil(F.col("n") / BLOCK).alias("rights"))
+    # Written first, so that its size is known and few buckets don't make all members move.
+    blocks = materialize(blocks, "unlike-buckets")
     columns = ["id", "part", "n_shingles", "s0", "s1", "s2"]
     return _in_blocks(rows.join(blocks, "bucket"), "bucket", "id", F.col("unlike"), columns).applyInArrow(_near_members(percent), "a long, b long")
 
 
 def _sets_of(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """Shingle sets of the documents in ``ids``: ``doc_id, shingles``."""
-    texts = docs.join(ids, "doc_id", "left_semi")
+    # Written first, so that its size is known and few ids don't make all texts move.
+    texts = docs.join(materialize(ids, "compared-ids"), "doc_id", "left_semi")
     return materialize(texts.mapInArrow(_shingle_sets(size), "doc_id long, shingles array<long>"), "shingles")
 
 
@@ -283,7 +286,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     placed = same.select(F.explode("bands").alias("bucket"), F.col("rep").alias("id"), "n_shingles", "s0", "s1", "s2")
     lowest = F.min(F.struct("id", "n_shingles", "s0", "s1", "s2"))
     buckets = placed.groupBy("bucket").agg(lowest.alias("y"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = materialize(placed.join(buckets.select("bucket", "y"), "bucket"), "buckets")
+    members = materialize(placed.join(buckets, "bucket"), "buckets")
 
     pair = [F.col("y.id").alias("a"), F.col("id").alias("b")]
     similar = members.filter(_similar(percent // 2, 0)).select(*pair, _similar(percent, ERRORS).alias("near"))
