@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.llm.byte_pairs import decode_tokens, encode_texts
 from tallybook.llm.decontaminate import find_contamination
 from tallybook.llm.exact_duplicates import exact_duplicates
 from tallybook.llm.main_text import extract_main_text
@@ -82,6 +85,21 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     return keep_good(grade_documents(docs, rated_model(docs, _table(spark, folder, "labels"))))
 
 
+def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Encode every document and decode it again: number of tokens, and digests of ids and decoded bytes.
+
+    ``vocabulary`` is a file of ranks; by default the one for many languages in the folder ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    texts = decode_tokens(encode_texts(_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return texts.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def rated_model(docs: DataFrame, labels: DataFrame) -> GradeModel:
     """Model of harmful, poor and good documents from the ratings ``quality`` and ``toxic``."""
     ratings = labels.select("doc_id", combined_grade(F.col("quality"), F.col("toxic")).alias("grade"))
