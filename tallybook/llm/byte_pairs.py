@@ -27,8 +27,9 @@ from tallybook.llm.words import groups
 
 # Contractions, letters, numbers, other signs and white space, as public byte-level vocabularies split them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Encoded words that a task keeps, characters of a long text, its words taken at a time, and tokens decoded at a time.
-KEPT_WORDS = 400_000
+# Encoded words that a task keeps, words that one query encodes, characters of a long text, its words taken at a time, and tokens decoded at a time.
+KEPT_WORDS = 200_000
+NEW_WORDS = 10_000
 LONG_TEXT = 4_000_000
 WORDS_AT_ONCE = 500_000
 TOKENS_AT_ONCE = 1_000_000
@@ -174,9 +175,9 @@ class _Codec:
     def _settle(self, waiting: list[tuple[bytearray, list[str]]]) -> None:
         if len(self.encoded) > KEPT_WORDS:
             self.encoded.clear()
-        new = set().union(*(words for _, words in waiting)) - self.encoded.keys()
-        if new:
-            self._learn(sorted(new))
+        new = sorted(set().union(*(words for _, words in waiting)) - self.encoded.keys())
+        for at in range(0, len(new), NEW_WORDS):
+            self._learn(new[at : at + NEW_WORDS])
         for ids, words in waiting:
             ids += b"".join(map(self.encoded.__getitem__, words))
         waiting.clear()

@@ -17,6 +17,7 @@ from tallybook.llm.quality import GOOD, POOR, GradeModel, combined_grade, fit_gr
 from tallybook.llm.repeated_passages import repeated_passages
 from tallybook.llm.sharding import assign_shards
 from tallybook.llm.web_archive import archive_folder, read_archives, write_archives
+from tallybook.plans.storage import materialize
 from tallybook.session import ensure_checkpoint_dir
 
 # A document is kept unless the model is fairly sure that it isn't good.
@@ -91,7 +92,8 @@ def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = Non
     ``vocabulary`` is a file of ranks; by default the one for many languages in the folder ``TOKENIZER_DIR`` names.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    texts = decode_tokens(encode_texts(_table(spark, folder, "documents"), vocabulary), vocabulary)
+    encoded = materialize(encode_texts(_table(spark, folder, "documents"), vocabulary), "token-ids")
+    texts = decode_tokens(encoded, vocabulary)
     return texts.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
