@@ -11,6 +11,7 @@ after all six datasets are written.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from functools import reduce
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallybook.operators import load as L
 from tallybook.plans import reports, storage
+from tallybook.plans.catalog import switch_tables
 from tallybook.schema import TABLE_NAMES, Tables
 from tallybook.sources.delimited import read_delimited_exports, read_delimited_report, write_delimited_export
 
@@ -116,15 +118,9 @@ def publish_counts(spark: SparkSession, raw: Tables, root: str, namespace: str,
 
 
 def register_tables(spark: SparkSession, root: str, namespace: str, run: str | None = None) -> None:
-    """Expose a committed run in the session catalog as ``<namespace>.<table>``."""
+    """Expose a committed run in the session catalog as ``<namespace>.<table>``; all tables change at once."""
     run = run or storage.latest_run(spark, root, namespace)
-    folder = storage.committed_path(spark, root, namespace, run)
-    location = os.path.join(root, namespace, "catalog")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
-    for name in list(TABLE_NAMES) + [QUARANTINE]:
-        # Dropping an external table entry leaves its files in place.
-        spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-        spark.catalog.createTable(f"{namespace}.{name}", path=os.path.join(folder, name), source="parquet")
+    switch_tables(spark, namespace, storage.committed_path(spark, root, namespace, run), [*TABLE_NAMES, QUARANTINE])
 
 
 def csv_ingest(spark: SparkSession, folder: str, root: str, namespace: str, run: str | None = None) -> DataFrame:
@@ -164,9 +160,24 @@ def nightly_report_run(spark: SparkSession, raw: Tables, root: str, namespace: s
     """
     publish_tables(spark, raw, root, namespace, run)
     tables = read_published(spark, root, namespace, run)
-    folder = os.path.join(root, namespace, "reports", run)
+    return _write_reports(spark, tables, os.path.join(root, namespace, "reports", run), reports.NIGHTLY_REPORTS)
+
+
+def period_report_run(spark: SparkSession, raw: Tables, root: str, namespace: str, run: str, first: dt.date, last: dt.date, asked: tuple) -> DataFrame:
+    """Publish, then write the reports ``asked`` for, over the invoices from ``first`` to ``last``; row counts.
+
+    ``asked`` comes from ``reports.with_parameters``.  All customers, vendors and products stay.  A run of the same name
+    goes on where it stopped, so one name stands for one period and one set of parameters.
+    """
+    publish_tables(spark, raw, root, namespace, run)
+    tables = reports.in_period(read_published(spark, root, namespace, run), first, last)
+    return _write_reports(spark, tables, os.path.join(root, namespace, "period-reports", run), asked)
+
+
+def _write_reports(spark: SparkSession, tables: Tables, folder: str, asked: tuple) -> DataFrame:
+    """Write each report to its own folder unless it is there already; one row count per report."""
     counts = []
-    for name, job, params in reports.NIGHTLY_REPORTS:
+    for name, job, params in asked:
         report, path = job(tables, **params), os.path.join(folder, name)
         if not storage.folder_exists(spark, path):
             unfinished = os.path.join(folder, f"_writing-{storage.new_run_id()}")

@@ -261,3 +261,26 @@ NIGHTLY_REPORTS = (
     ("product_vendor_lookup", product_vendor_lookup, {"description": DEFAULT_DESCRIPTION}),
     ("products_stocked_before", products_stocked_before, {"year": DEFAULT_YEAR}),
 )
+
+
+def with_parameters(without: str, bought: str, supplied: str, min_units: int, year: int) -> tuple:
+    """The same reports for other questions.
+
+    ``without``, ``bought`` and ``supplied`` describe the products that ``customers_without_product``,
+    ``product_buyer_summary`` and ``product_vendor_lookup`` ask about.
+    """
+    asked = {
+        "customers_without_product": {"description": without},
+        "product_buyer_summary": {"description": bought},
+        "product_vendor_lookup": {"description": supplied},
+        "high_volume_customers": {"min_units": min_units},
+        "products_stocked_before": {"year": year},
+    }
+    return tuple((name, job, asked.get(name, {})) for name, job, _ in NIGHTLY_REPORTS)
+
+
+def in_period(t: Tables, first: dt.date, last: dt.date) -> Tables:
+    """The tables with only the invoices dated from ``first`` to ``last``, and their lines."""
+    invoices = t.invoice.filter(F.col("inv_date").between(F.lit(first), F.lit(last)))
+    lines = t.inv_line.join(invoices.select("inv_number"), "inv_number", "left_semi")
+    return t.with_table("invoice", invoices).with_table("inv_line", lines.select(t.inv_line.columns))

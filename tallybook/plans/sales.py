@@ -8,7 +8,7 @@ taken after such a reduction where it makes them plain counts, and only bounded
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions import amount
@@ -257,3 +257,50 @@ def customer_balance_aging(t: Tables) -> DataFrame:
         cond = F.col("days") >= low if high is None else F.col("days").between(low, high)
         band = F.when(cond, F.lit(name)).otherwise(band)
     return joined.select("cus_id", "balance", "last_invoice_date", F.col("days").cast("int").alias("days_since_invoice"), band.alias("age_band"))
+
+
+def invoice_documents(t: Tables) -> DataFrame:
+    """Every invoice as one document: date, customer, its lines in order and their exact total.
+
+    An invoice without lines has an empty list and the total 0.00.
+    """
+    entry = ["line_number", "prod_code", "descript", "num_units", "unit_price"]
+    lines = t.inv_line.join(t.product.select("prod_code", "descript"), "prod_code")
+    bodies = lines.groupBy("inv_number").agg(
+        F.sort_array(F.collect_list(F.struct(*entry, amount().alias("amount")))).alias("lines"),
+        F.sum(amount()).alias("invoice_total"),
+    )
+    buyers = t.buyer.select("cus_id", F.concat("first_name", F.lit(" "), "last_name").alias("customer_name"))
+    documents = t.invoice.join(bodies, "inv_number", "left").join(buyers, "cus_id")
+    empty = F.array().cast(bodies.schema["lines"].dataType)
+    return documents.select(
+        "inv_number", "inv_date", "cus_id", "customer_name",
+        F.coalesce("lines", empty).alias("lines"),
+        F.coalesce("invoice_total", F.lit(0).cast("decimal(31,2)")).alias("invoice_total"),
+    )
+
+
+def cohort_retention(t: Tables) -> DataFrame:
+    """Buyers who are still buying, by month of their first invoice and months since then."""
+    months = t.invoice.select("cus_id", F.trunc("inv_date", "month").alias("month")).distinct()
+    first = months.groupBy("cus_id").agg(F.min("month").alias("cohort"))
+    since = F.months_between("month", "cohort").cast("int").alias("months_since")
+    active = months.join(first, "cus_id").groupBy("cohort", since).agg(F.count(F.lit(1)).alias("active_buyers"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_buyers"))
+    return active.join(sizes, "cohort").select("cohort", "months_since", "active_buyers", "cohort_buyers")
+
+
+def implausible_units(t: Tables, times: int = 10) -> DataFrame:
+    """Lines with at least ``times`` the units that are usual for their product, returns included.
+
+    Usual is the median of units without their sign (of two middle ones, the smaller), taken from counts
+    per number of units, so that a product with very many lines is only as large as its different numbers.
+    """
+    sized = t.inv_line.withColumn("size", F.abs(F.col("num_units").cast("bigint")))
+    counts = sized.groupBy("prod_code", "size").agg(F.count(F.lit(1)).alias("n"))
+    product = Window.partitionBy("prod_code")
+    up_to = F.sum("n").over(product.orderBy("size"))
+    middle = counts.select("prod_code", "size", (2 * up_to >= F.sum("n").over(product)).alias("reached")).filter("reached")
+    usual = middle.groupBy("prod_code").agg(F.min("size").alias("usual_units")).filter("usual_units > 0")
+    found = sized.join(usual, "prod_code").filter(F.col("size") >= times * F.col("usual_units"))
+    return found.select("inv_number", "line_number", "prod_code", "num_units", "usual_units")

@@ -9,12 +9,14 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.operators import approx, basket, cascade, cleaning, feeds, forecast, integrity, load, matching, scoring, segments
+from tallybook.operators import accounts, approx, basket, cascade, cleaning, feeds, forecast, history, integrity, load, matching
+from tallybook.operators import recommend, returns, scoring, segments
 from tallybook.operators.load import load_exports
 from tallybook.plans import publish, reports, sales, storage
 from tallybook.schema import Tables
@@ -398,3 +400,78 @@ def vendor_reorder_value(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_balance_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers with a non-zero balance, with days since their last invoice and an age band."""
     return sales.customer_balance_aging(published(spark, source_dir))
+
+
+def return_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every returned line with the buyer's latest earlier purchase of the product."""
+    return returns.return_matches(published(spark, source_dir))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for each purchasing buyer, learned from what similar buyers bought."""
+    return recommend.product_recommendations(published(spark, source_dir))
+
+
+def sales_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's sales as known when the month closed, and as known today."""
+    return history.sales_restatement(_raw(spark, source_dir))
+
+
+def changes_since_export(
+    spark: SparkSession,
+    source_dir: str,
+    earlier: dt.datetime = dt.datetime(2003, 6, 1, tzinfo=dt.timezone.utc),
+    later: dt.datetime = dt.datetime(2003, 7, 1, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """Write the purchases that were added, changed or removed between two exports; the written rows."""
+    changes = history.changes_between(_raw(spark, source_dir), earlier, later)
+    root, namespace = storage.output_root(spark), f"{NAMESPACE}_changes"
+    return storage.read_table(spark, root, namespace, publish.write_run(spark, {"changes": changes}, root, namespace), "changes")
+
+
+def merge_customer_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge accounts of one name, write the new tables and the list of moved accounts; one row per account left."""
+    before = published(spark, source_dir)
+    root, namespace = storage.output_root(spark), f"{NAMESPACE}_merged_accounts"
+    moved = storage.materialize(accounts.account_map(before.buyer), "moved-accounts")
+    merged = accounts.merge_accounts(before, moved)
+    run = publish.write_run(spark, {"buyer": merged.buyer, "invoice": merged.invoice, "account_map": moved}, root, namespace)
+    buyer, invoice, moved = (storage.read_table(spark, root, namespace, run, name) for name in ("buyer", "invoice", "account_map"))
+    return accounts.merged_counts(merged.with_table("buyer", buyer).with_table("invoice", invoice), moved)
+
+
+def misspelt_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of customer names that are one or two letters apart."""
+    return accounts.misspelt_accounts(published(spark, source_dir).buyer)
+
+
+def invoice_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every invoice as one document with its customer, its lines in order and its total."""
+    return sales.invoice_documents(published(spark, source_dir))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers who are still buying, by month of first invoice and months since then."""
+    return sales.cohort_retention(published(spark, source_dir))
+
+
+def implausible_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines with at least ten times the units that are usual for their product."""
+    return sales.implausible_units(published(spark, source_dir))
+
+
+def period_report_run(
+    spark: SparkSession,
+    source_dir: str,
+    first: dt.date = dt.date(2002, 1, 1),
+    last: dt.date = dt.date(2002, 12, 31),
+    without: str = reports.DEFAULT_DESCRIPTION,
+    bought: str = reports.DEFAULT_DESCRIPTION,
+    supplied: str = reports.DEFAULT_DESCRIPTION,
+    min_units: int = 50,
+    year: int = 2000,
+) -> DataFrame:
+    """Write the seventeen reports for an invoicing period and questions of the caller's choice; row counts."""
+    asked = reports.with_parameters(without, bought, supplied, min_units, year)
+    root, run = storage.output_root(spark), storage.run_name(spark)
+    return publish.period_report_run(spark, _raw(spark, source_dir), root, f"{NAMESPACE}_period", run, first, last, asked)
