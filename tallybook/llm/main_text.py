@@ -3,7 +3,8 @@
 A page is cut into blocks at its block elements.  Parts that the markup itself names as menus,
 adverts, notices, forms, comments and the like are left out, unless they hold the article.  The
 first pass then judges each block by its text: much link text makes it bad, enough stop words for
-its length make it good, and the rest stay open.  In the second pass open blocks, mostly short ones, take the label of their nearest decided neighbours.
+its length make it good, and the rest stay open.  On a page in a language whose stop words aren't known, long
+blocks of sentences are good.  In the second pass open blocks, mostly short ones, take the label of their nearest decided neighbours.
 If the page marks an article and it holds most of what is kept, everything outside is left out.
 """
 
@@ -36,6 +37,8 @@ STOP_WORDS = frozenset(
 MOST_LINK_TEXT = 0.5
 FEWEST_STOP_WORDS = 0.2
 SHORT_BLOCK = 70  # characters
+# Below this share of stop words in its unlinked text, a page is in some other language.
+FEWEST_ON_PAGE = 0.1
 
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -65,6 +68,9 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 _LETTERS = re.compile(r"[^\W\d_]+")
+_SENTENCE_END = re.compile(r"[.!?\u2026\u0964\u061f\u06d4\u3002\uff01\uff1f]")
+# Signs that stand for a syllable or a word, and so for about three letters.
+_WIDE = re.compile(r"[\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff\uac00-\ud7a3]")
 _PARTS = re.compile(r"[^a-zA-Z]+|(?<=[a-z])(?=[A-Z])")
 # First words of names that tell what a page has around an element, such as "no-sidebar".
 STATES = frozenset("has no not with without".split())
@@ -163,7 +169,7 @@ def _joined(pieces: list[Piece], without: set[int]) -> list[Block]:
         text = " ".join(unescape("".join(p.text for p in own)).split())
         if text:
             out.append(Block(text, sum(len(p.text) for p in own if p.linked), own))
-            out[-1].good = _judge(out[-1])
+    _judge(out)
     return out
 
 
@@ -199,15 +205,22 @@ def blocks(html: str) -> list[Block]:
     return _joined(pieces, _parts_beside_the_article(pieces))
 
 
-def _judge(block: Block) -> bool | None:
-    """First pass: good, bad or open, from the block's own text."""
-    if block.link_chars > MOST_LINK_TEXT * len(block.text):
-        return False
-    words = _LETTERS.findall(block.text.lower())
-    stops = sum(w in STOP_WORDS for w in words)
-    if len(block.text) >= SHORT_BLOCK and stops >= FEWEST_STOP_WORDS * len(words):
-        return True
-    return None
+def _judge(found: list[Block]) -> None:
+    """First pass: mark blocks as good or bad by their own text, or leave them open."""
+    unlinked, all_words, all_stops = [], 0, 0
+    for block in found:
+        if block.link_chars > MOST_LINK_TEXT * len(block.text):
+            block.good = False
+            continue
+        words = _LETTERS.findall(block.text.lower())
+        stops = sum(w in STOP_WORDS for w in words)
+        all_words, all_stops = all_words + len(words), all_stops + stops
+        unlinked.append((block, stops >= FEWEST_STOP_WORDS * len(words)))
+    known = all_stops >= FEWEST_ON_PAGE * all_words
+    for block, telling in unlinked:
+        size = len(block.text) + 2 * len(_WIDE.findall(block.text))
+        if size >= SHORT_BLOCK and (telling if known else _SENTENCE_END.search(block.text)):
+            block.good = True
 
 
 def _kept(found: list[Block]) -> list[Block]:

@@ -15,9 +15,11 @@ TRAINED_ROLE = "assistant"
 
 
 def _turns(table: DataFrame, side: str) -> DataFrame:
-    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
-    # A control mark inside a text must not open or close a turn.
-    text = F.replace(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit("<|"), F.lit("< |"))
+    # A control mark inside a role or text must not open or close a turn.
+    role, text = (
+        F.replace(F.coalesce(F.col(c).cast("string"), F.lit(missing)), F.lit("<|"), F.lit("< |"))
+        for c, missing in (("role", "unknown"), ("text", ""))
+    )
     return table.select("conv_id", F.lit(side).alias("side"), F.struct("turn", role.alias("role"), text.alias("text")).alias("said"))
 
 
@@ -47,8 +49,8 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     without ``conv_id`` form one conversation.  If one side is a prefix of the other, or missing,
     its completion is empty.
 
-    Returns ``conv_id, prompt, prompt_turns, chosen, rejected``; the last two are arrays of
-    ``text, trained``.  A conversation becomes one row, so it has to fit in memory.
+    Returns ``conv_id, prompt, prompt_turns, chosen, rejected, trainable``; the two completions are arrays of
+    ``text, trained``, and ``trainable`` tells whether both hold something to train on.  A conversation becomes one row, so it has to fit in memory.
     """
     both = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
     side = lambda name: F.sort_array(F.collect_set(F.when(F.col("side") == name, F.col("said")))).alias(name)
@@ -59,4 +61,6 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     pairs = pairs.withColumn("prompt_turns", common.cast("int"))
     prompt = F.array_join(F.transform(F.slice("chosen", F.lit(1), F.col("prompt_turns")), lambda x: F.concat(_header(x), _body(x))), "")
     after = lambda name: _pieces(F.slice(name, F.col("prompt_turns") + 1, F.size(name))).alias(name)
-    return pairs.select("conv_id", prompt.alias("prompt"), "prompt_turns", after("chosen"), after("rejected"))
+    completed = pairs.select("conv_id", prompt.alias("prompt"), "prompt_turns", after("chosen"), after("rejected"))
+    trained = [F.exists(side, lambda piece: piece["trained"]) for side in ("chosen", "rejected")]
+    return completed.withColumn("trainable", trained[0] & trained[1])

@@ -21,6 +21,8 @@ UNITS_PER_SHARD = 256
 # A group larger than this part of a shard is divided into pieces of about this size.
 LARGEST_PART = 0.25
 ROWS_PER_SLOT_BUCKET = 200_000
+# Columns that tell where a document lies.
+PLACES = ("doc_id", "size", "text_crc32", "shard", "slot")
 
 
 class RoomTree:
@@ -89,7 +91,7 @@ def pack_evenly(sizes: list[int], shards: int) -> list[int]:
     return best
 
 
-def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 24, whole: bool = False) -> DataFrame:
     """Put every document into one of ``shards`` shards of nearly equal bytes.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A document counts the
@@ -98,8 +100,10 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     Repeated rows and null ids are rows like any other.
 
     Returns one row per row of ``docs``: ``doc_id, size, text_crc32, shard, slot``, where the
-    slots of a shard run from 0 without a gap.
+    slots of a shard run from 0 without a gap, so that both together name a row even where ids repeat.  With ``whole``, all
+    other columns of ``docs`` follow, except those named like one of these.  An empty table gives no rows.
     """
+    others = [c for c in docs.columns if c not in PLACES] if whole else []
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(
         F.col("doc_id"),
@@ -107,6 +111,7 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("same"),
         F.monotonically_increasing_id().alias("row"),
+        F.struct(*others, F.lit(0).alias(PLACES[0])).alias("document"),
     )
     rows = materialize(rows, "sizes")
     total, n = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
@@ -132,9 +137,10 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     starts = placed.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n")).select("shard", "bucket", before.alias("before"))
     place = F.row_number().over(Window.partitionBy("shard", "bucket").orderBy("row"))
     numbered = placed.withColumn("place", place).join(starts, ["shard", "bucket"])
-    return numbered.select("doc_id", "size", "text_crc32", "shard", (F.col("before") + F.col("place") - 1).alias("slot"))
+    slot = (F.col("before") + F.col("place") - 1).alias("slot")
+    return numbered.select("doc_id", "size", "text_crc32", "shard", slot, *[F.col("document")[c].alias(c) for c in others])
 
 
-def write_shards(docs: DataFrame, assigned: DataFrame, path: str) -> None:
-    """Write documents into one folder per shard under ``path``, which must not exist yet."""
-    docs.join(assigned.select("doc_id", "shard", "slot"), "doc_id").write.partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, path: str, shards: int = 24) -> None:
+    """Write all columns and rows of ``docs`` into one folder per shard under ``path``, which must not exist yet."""
+    assign_shards(docs, shards, whole=True).write.partitionBy("shard").parquet(path)
