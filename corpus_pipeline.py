@@ -45,7 +45,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain ten consecutive words of an item in ``benchmark``."""
+    """Drop documents that contain ten consecutive words of an item in ``benchmark``.
+
+    Null texts have no words and stay.  Repeated rows share one fate, and rows of one id are told apart by their texts.
+    """
     found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window_words=10)
     hit = materialize(found.filter("n_hit > 0").select(F.col("doc_id").alias("hit_id"), "text_hash").distinct(), "contaminated")
     same = docs["doc_id"].eqNullSafe(hit["hit_id"]) & (F.xxhash64(docs["text"]) == hit["text_hash"])
@@ -53,13 +56,21 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources have weights 1, 2, 3 in turn."""
+    """Repeat or leave out documents so that sources have weights 1, 2, 3 in turn.
+
+    A null source is a source like any other.  Null and blank texts have no words and aren't drawn.  Rows that repeat id
+    and text are drawn together; an empty table stays empty.
+    """
     return repeat_to_weights(docs, weights=(1, 2, 3), most=3)
 
 
 def pack_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shard and slot of every document, in 24 shards of nearly equal bytes."""
-    return assign_shards(docs, shards=24)
+    """All documents with their texts, and the shard and slot of each, in 24 shards of nearly equal bytes.
+
+    Copies of one document, rows with a null or repeated id and null texts each have a slot of their own.  An empty table
+    gives no rows.
+    """
+    return assign_shards(docs, shards=24, whole=True)
 
 
 STAGES = [
