@@ -100,6 +100,9 @@ def co_purchase_components(t: Tables, min_invoices: int = 3) -> DataFrame:
     share a cluster exactly if a path of links joins them.
     """
     pairs = materialize(t.inv_line.select("inv_number", "prod_code").distinct(), "baskets")
-    labels = connected_components(product_pairs(pairs, min_invoices).select("prod_a", "prod_b"))
+    # A product on fewer invoices can't have a link.
+    common = pairs.groupBy("prod_code").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_invoices)
+    linked = pairs.join(common, "prod_code", "left_semi")
+    labels = connected_components(product_pairs(linked, min_invoices).select("prod_a", "prod_b"))
     sold = pairs.select("prod_code").distinct().join(labels, F.col("prod_code") == F.col("node"), "left")
     return sold.select("prod_code", F.coalesce("component", "prod_code").alias("component"))

@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round hangs every node's larger neighbours below its smallest neighbour, and then
     its smaller ones (the alternating star method), so the number of rounds grows with the
     logarithm of the longest chain.  A round is two aggregates with map-side combine and two
-    joins whose hot nodes adaptive execution splits; it is written to the shared checkpoint
+    joins.  The smallest neighbours are written before they are joined: both sides of a join then come straight
+    from a shuffle, which lets adaptive execution split hot nodes.  Each round is written to the shared checkpoint
     folder, so a lost executor costs a re-read.  The loop ends when a round changes nothing.
     """
     a, b = (F.col(f"`{c}`") for c in links.columns)
@@ -36,13 +37,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    lowest = both.groupBy("u").agg(F.min("v").alias("low"))
+    lowest = materialize(both.groupBy("u").agg(F.min("v").alias("low")), "lowest")
     hung = both.join(lowest, "u").filter("v > u")
     return hung.select(F.col("v").alias("u"), F.least("u", "low").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    lowest = edges.groupBy("u").agg(F.min("v").alias("low"))
+    lowest = materialize(edges.groupBy("u").agg(F.min("v").alias("low")), "lowest")
     moved = edges.join(lowest, "u").filter("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
     return moved.union(lowest.select("u", F.col("low").alias("v"))).distinct()
 
