@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.operators import accounts, approx, basket, cascade, cleaning, feeds, forecast, history, integrity, load, matching
-from tallybook.operators import recommend, returns, scoring, segments
+from tallybook.operators import profile, recommend, retention, returns, scoring, segments
 from tallybook.operators.load import load_exports
 from tallybook.plans import publish, reports, sales, storage
 from tallybook.schema import Tables
@@ -475,3 +475,13 @@ def period_report_run(
     asked = reports.with_parameters(without, bought, supplied, min_units, year)
     root, run = storage.output_root(spark), storage.run_name(spark)
     return publish.period_report_run(spark, _raw(spark, source_dir), root, f"{NAMESPACE}_period", run, first, last, asked)
+
+
+def profile_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps, different values, range and most frequent value of every raw column."""
+    return profile.profile_exports(_raw(spark, source_dir))
+
+
+def repeat_purchase_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of each buyer to purchase again in the next 90 days."""
+    return retention.repeat_purchase_forecast(published(spark, source_dir).invoice)
