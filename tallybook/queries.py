@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.operators import accounts, approx, basket, cascade, cleaning, feeds, forecast, history, integrity, load, matching
-from tallybook.operators import profile, recommend, retention, returns, scoring, segments
+from tallybook.operators import profile, recommend, retention, returns, scoring, segments, sequences
 from tallybook.operators.load import load_exports
 from tallybook.plans import publish, reports, sales, storage
 from tallybook.schema import Tables
@@ -485,3 +485,8 @@ def profile_exports(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeat_purchase_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chance of each buyer to purchase again in the next 90 days."""
     return retention.repeat_purchase_forecast(published(spark, source_dir).invoice)
+
+
+def purchase_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that at least 20 buyers purchase one after another on successive days of buying."""
+    return sequences.purchase_sequences(published(spark, source_dir))
