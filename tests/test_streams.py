@@ -67,6 +67,27 @@ def test_streams_match_the_batch_tables_across_a_stop(spark, raw):
     assert sorted(r.key_text for r in storage.read_table(spark, folders.base, "invoice", run, publish.QUARANTINE).collect()) == ["12", "13"]
 
 
+def test_updates_open_only_touched_ranges_and_are_merged(spark, raw):
+    t = load_exports(raw).tables
+    base = os.path.join(storage.output_root(spark), storage.new_run_id())
+    headers, lines, sums = (os.path.join(base, n) for n in ("invoices", "lines", "sums"))
+    update = lambda: upserts.update_sales(spark, headers, lines, t.buyer, t.product, sums, merge_after=2)
+    read = []
+    for unit, day in enumerate(["2004-01-05", "2004-01-06", "2004-01-08", "2004-01-09"]):
+        for log, feed in ((headers, raw.invoice), (lines, raw.inv_line)):
+            changelog.append_unit(feed.filter(feed.batch_ts == ts(day)), log, unit)
+        if unit == 2:
+            # A newer version of invoice 10, put where only invoices from 7,000,000 on belong: nobody may read it.
+            stray = spark.createDataFrame([(10, 2, "1/1/2004", ts("2004-02-01"))], raw.invoice.schema)
+            stray.write.parquet(os.path.join(headers, f"{changelog.UNIT_COLUMN}=0", f"{changelog.RANGE_COLUMN}=7"))
+        update()
+        update()
+        read.append(len(upserts.committed(spark, sums).updates))
+    assert read == [1, 2, 1, 2]
+    assert sorted(upserts.daily_sales(spark, sums).collect()) == sorted(sales.daily_sales(t).collect())
+    assert sorted(upserts.invoice_totals(spark, sums).collect()) == sorted(reports.invoice_amounts(t).select("inv_number", "invoice_total").collect())
+
+
 def test_batches_of_one_month_merge_in_several_runs(spark, raw):
     t = load_exports(raw).tables
     root = os.path.join(storage.output_root(spark), storage.new_run_id())
