@@ -10,6 +10,10 @@ id; runs of such windows are the maximal repeats.
 Index and probes are sent as packed numbers, a few bytes each: a row holds those of several
 documents for one range of hashes.  A task compares one range, whose size doesn't grow with the
 input, as there are more ranges for more text.
+
+A passage that very many documents share would still fill the ranges of its hashes.  So what a few
+megabytes of documents tell about each other is settled where they are read: of a hash that many of
+them have, only the ids that can matter to other documents are sent to its range.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.words import groups, split_words
+from tallybook.llm.words import groups, mix, split_words
 from tallybook.plans.storage import materialize
 
 RANGE_BYTES = 32 << 20  # text for each range of hashes
@@ -32,12 +36,50 @@ _POSTS = "range int, ids binary, counts binary, posts binary"
 _POST_NAMES = ["range", "ids", "counts", "posts"]
 
 
-def _packed(ids: np.ndarray, values: list[np.ndarray], ranges: int) -> pa.RecordBatch:
-    """One row for each range of hashes, with the numbers of all documents in it."""
+def _later_ones(ids: np.ndarray, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows to ask about, and those that a smaller id of the same group has; ids ascend within equal hashes."""
+    order, first, sizes = _sorted_groups(flat)
+    start = np.repeat(first, sizes)
+    asked, settled = np.zeros(len(flat), bool), np.zeros(len(flat), bool)
+    asked[order[first]] = True
+    settled[order] = ids[order] > ids[order][start]
+    return asked, settled
+
+
+def _frequent_ones(ids: np.ndarray, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Block hashes to ask about, and those that more than two entries of the group hold.
+
+    The latter count as shared at once; whole windows are compared later.  For other documents,
+    the smallest id with a block and the largest id of all stand for the group.
+    """
+    order, first, sizes = _sorted_groups(flat >> np.uint64(1))
+    many = np.repeat(sizes > 2, sizes)
+    at = np.arange(len(flat))
+    blocks = np.minimum.reduceat(np.where(flat[order] & np.uint64(1), at, len(flat)), first) if len(flat) else at
+    needed = ~many
+    needed[blocks[blocks < len(flat)]] = True
+    needed[first + sizes - 1] = True
+    asked, settled = np.zeros(len(flat), bool), np.zeros(len(flat), bool)
+    asked[order], settled[order] = needed, many
+    return asked, settled
+
+
+def _packed(ids: np.ndarray, values: list[np.ndarray], ranges: int, settle: Callable) -> pa.RecordBatch:
+    """One row for each range of hashes, with the numbers of all documents in it.
+
+    What ``settle`` finds decided within the group goes to one of as many further ranges, from
+    which it returns to its documents without a comparison.
+    """
+    by_id = np.argsort(ids, kind="stable")
+    ids, values = ids[by_id], [values[k] for k in by_id]
     flat = np.concatenate([*values, np.zeros(0, np.uint64)])
     owner = np.repeat(np.arange(len(ids)), [len(v) for v in values])
-    place = ((flat >> np.uint64(32)) % np.uint64(ranges)).astype(np.int32)
-    order = np.argsort(place.astype(np.uint16) if ranges < 1 << 16 else place, kind="stable")
+    asked, settled = settle(ids[owner], flat)
+    place = ((flat[asked] >> np.uint64(32)) % np.uint64(ranges)).astype(np.int32)
+    spread = ranges + int(mix(np.array([flat.sum(dtype=np.uint64)]))[0] % np.uint64(ranges))
+    place = np.concatenate([place, np.full(settled.sum(), spread, np.int32)])
+    flat, owner = np.concatenate([flat[asked], flat[settled]]), np.concatenate([owner[asked], owner[settled]])
+    order = np.argsort(place.astype(np.uint16) if ranges < 1 << 15 else place, kind="stable")
     flat, owner, place = flat[order], owner[order], place[order]
     used, first = np.unique(place, return_index=True)
     rows = []
@@ -68,7 +110,7 @@ def _block_posts(block: int, ranges: int) -> Callable:
                     own = runs[a : max(a, b - block + 1)].copy()
                     own[::block] |= np.uint64(1)
                     values.append(np.unique(own))
-                yield _narrow(_packed(part.column("key").to_numpy(), values, ranges))
+                yield _narrow(_packed(part.column("key").to_numpy(), values, ranges, _frequent_ones))
 
     return run
 
@@ -88,31 +130,39 @@ def _unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
 
 def _sorted_groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order that sorts the values, the first place of each value in it, and how many it has."""
-    order = np.argsort(values)
+    order = np.argsort(values, kind="stable")
     ranked = values[order]
-    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(values)])
     return order, first, np.diff([*first, len(values)])
 
 
-def _shared_blocks(table: pa.Table) -> pa.Table:
+def _compared(ranges: int, compare: Callable, kind: type) -> Callable:
+    """``compare`` on the ranges of hashes; what was settled before goes back as it is."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, posts = _unpacked(table, kind)
+        return _by_document(*(compare(ids, posts) if table.column("range")[0].as_py() < ranges else (ids, posts)))
+
+    return run
+
+
+def _shared_blocks(ids: np.ndarray, posts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Windows that are a block of an earlier document, and blocks that a later one contains."""
-    ids, posts = _unpacked(table, np.uint32)
     order, first, sizes = _sorted_groups(posts >> np.uint32(1))
     ids, posts = ids[order], posts[order]
     is_block = (posts & np.uint32(1)) == 1
     earliest = np.repeat(np.minimum.reduceat(np.where(is_block, ids, NO_ID), first), sizes)
     latest = np.repeat(np.maximum.reduceat(ids, first), sizes)
     shared = (earliest < ids) | is_block & (latest > ids)
-    return _by_document(ids[shared], posts[shared] & ~np.uint32(1))
+    return ids[shared], posts[shared]
 
 
-def _earlier_windows(table: pa.Table) -> pa.Table:
+def _earlier_windows(ids: np.ndarray, posts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Windows that also start in a document with a smaller id."""
-    ids, posts = _unpacked(table, np.uint64)
     order, first, sizes = _sorted_groups(posts)
     ids, posts = ids[order], posts[order]
     repeated = np.repeat(np.minimum.reduceat(ids, first), sizes) < ids
-    return _by_document(ids[repeated], posts[repeated])
+    return ids[repeated], posts[repeated]
 
 
 def _found(row: pa.Scalar, kind: type) -> np.ndarray:
@@ -131,11 +181,11 @@ def _window_posts(window: int, block: int, ranges: int) -> Callable:
                 values = []
                 for k, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
                     n = max(0, b - a - window + 1)
-                    hit = np.isin(blocks[a : a + n + window - block], _found(part.column("found")[k], np.uint32)) if n else np.zeros(0, bool)
+                    hit = np.isin(blocks[a : a + n + window - block], _found(part.column("found")[k], np.uint32) & ~np.uint32(1)) if n else np.zeros(0, bool)
                     upto = np.concatenate([[0], np.cumsum(hit)])
                     near = upto[window - block + 1 :][:n] > upto[:n]
                     values.append(np.unique(windows[a : a + n][near]))
-                yield _packed(part.column("key").to_numpy(), values, ranges)
+                yield _packed(part.column("key").to_numpy(), values, ranges, _later_ones)
 
     return run
 
@@ -190,12 +240,12 @@ def repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame:
     ranges = int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES) + 8
 
     posts = rows.select("key", "text").mapInArrow(_block_posts(block, ranges), _POSTS)
-    hits = posts.groupBy("range").applyInArrow(_shared_blocks, "key long, found binary")
+    hits = posts.groupBy("range").applyInArrow(_compared(ranges, _shared_blocks, np.uint32), "key long, found binary")
     hits = hits.groupBy("key").agg(F.collect_list("found").alias("found"))
     shared = materialize(rows.join(hits, "key"), "shared-texts")
 
     posts = shared.select("key", "text", "found").mapInArrow(_window_posts(window_words, block, ranges), _POSTS)
-    hits = posts.groupBy("range").applyInArrow(_earlier_windows, "key long, found binary")
+    hits = posts.groupBy("range").applyInArrow(_compared(ranges, _earlier_windows, np.uint64), "key long, found binary")
     hits = hits.groupBy("key").agg(F.collect_list("found").alias("found"))
     spans = "array<struct<start: bigint, end: bigint>>"
     cut = shared.drop("found").join(hits, "key").mapInArrow(_cut(window_words), f"key long, mark long, n_removed long, spans {spans}, digest string")

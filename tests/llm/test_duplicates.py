@@ -5,12 +5,13 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tallybook.llm.decontaminate import find_contamination
 from tallybook.llm.exact_duplicates import exact_duplicates, frequent_digests
 from tallybook.llm.near_duplicates import near_duplicates
-from tallybook.llm.repeated_passages import repeated_passages
+from tallybook.llm.repeated_passages import _frequent_ones, _later_ones, _packed, repeated_passages
 
 SPACE = "\x20\x09-\x0d"
 
@@ -121,6 +122,19 @@ def test_repeated_passages(docs, rows):
     assert all(sum(s.end - s.start for s in r.spans) == r.n_removed for r in got)
 
 
+def test_frequent_windows_are_settled_where_they_are_read():
+    ids = np.arange(1000, dtype=np.int64)[::-1]
+    shared, own = np.uint64(7 << 33), (np.arange(1000, dtype=np.uint64) + np.uint64(100)) << np.uint64(33)
+    for settle, block, most in ((_later_ones, None, 1), (_frequent_ones, 400, 2)):
+        values = [np.array([shared | np.uint64(k == block), x]) for k, x in enumerate(own)]
+        rows = _packed(ids, values, 8, settle).to_pylist()
+        sent = np.concatenate([np.frombuffer(r["posts"], np.uint64) for r in rows if r["range"] < 8])
+        assert sum(sent >> np.uint64(1) == shared >> np.uint64(1)) == most
+        assert len(sent) == 1000 + most
+        back = [np.frombuffer(r["posts"], np.uint64) for r in rows if r["range"] >= 8]
+        assert len(np.concatenate(back)) >= 999
+
+
 def test_benchmark_passages(spark, docs, rows):
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     passage = rows[60][1].split("\n")[1]
