@@ -36,6 +36,11 @@ _POSTS = "range int, ids binary, counts binary, posts binary"
 _POST_NAMES = ["range", "ids", "counts", "posts"]
 
 
+def _ends(first: np.ndarray, n: int) -> np.ndarray:
+    """Where each run of ``n`` values ends, by where it starts; none of no values."""
+    return np.append(first, n)[1:]
+
+
 def _later_ones(ids: np.ndarray, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Windows to ask about, and those that a smaller id of the same group has; ids ascend within equal hashes."""
     order, first, sizes = _sorted_groups(flat)
@@ -83,7 +88,7 @@ def _packed(ids: np.ndarray, values: list[np.ndarray], ranges: int, settle: Call
     flat, owner, place = flat[order], owner[order], place[order]
     used, first = np.unique(place, return_index=True)
     rows = []
-    for r, a, b in zip(used, first, [*first[1:], len(flat)], strict=True):
+    for r, a, b in zip(used, first, _ends(first, len(flat)), strict=True):
         own, counts = np.unique(owner[a:b], return_counts=True)
         rows.append((int(r), ids[own].tobytes(), counts.astype(np.int32).tobytes(), flat[a:b].tobytes()))
     columns = list(zip(*rows, strict=True)) or [[]] * 4
@@ -119,7 +124,7 @@ def _by_document(ids: np.ndarray, values: np.ndarray) -> pa.Table:
     order = np.argsort(ids, kind="stable")
     ids, values = ids[order], values[order]
     own, first = np.unique(ids, return_index=True)
-    found = [values[a:b].tobytes() for a, b in zip(first, [*first[1:], len(values)], strict=True)]
+    found = [values[a:b].tobytes() for a, b in zip(first, _ends(first, len(values)), strict=True)]
     return pa.table({"key": pa.array(own, pa.int64()), "found": pa.array(found, pa.binary())})
 
 
@@ -133,7 +138,7 @@ def _sorted_groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     order = np.argsort(values, kind="stable")
     ranked = values[order]
     first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(values)])
-    return order, first, np.diff([*first, len(values)])
+    return order, first, _ends(first, len(values)) - first
 
 
 def _compared(ranges: int, compare: Callable, kind: type) -> Callable:

@@ -122,6 +122,15 @@ def test_repeated_passages(docs, rows):
     assert all(sum(s.end - s.start for s in r.spans) == r.n_removed for r in got)
 
 
+def test_texts_without_repeats_stay_whole(spark):
+    short = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    # Made-up texts: different ones, and two that share a block but no whole window.
+    texts = [" ".join(f"w{k}x{n}" for n in range(30)) for k in range(3)]
+    clean = spark.createDataFrame([*enumerate(texts), (9, " ".join(texts[0].split()[:8]) + " " + "z " * 6)], "doc_id long, text string")
+    for docs in (short, clean):
+        assert {r.n_removed for r in repeated_passages(docs).collect()} == {0}
+
+
 def test_frequent_windows_are_settled_where_they_are_read():
     ids = np.arange(1000, dtype=np.int64)[::-1]
     shared, own = np.uint64(7 << 33), (np.arange(1000, dtype=np.uint64) + np.uint64(100)) << np.uint64(33)
