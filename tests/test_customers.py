@@ -109,6 +109,13 @@ def test_misspelt_names_match_all_pairs(spark):
     assert set(got) == expected and len(got) == len(expected) > 50
 
 
+def test_lists_of_misspelt_names_are_not_broadcast(spark):
+    # They are over a hundred times as large as the accounts, from which Spark guesses their size.
+    rows = [(k, "Ames", "Ann", None, "615", "844-2573", money("0.00")) for k in range(3)]
+    pairs = accounts.misspelt_accounts(raw_tables(spark, buyer=rows).buyer)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merged_accounts_keep_all_totals(odd):
     moved = accounts.account_map(odd.buyer)
     merged = accounts.merge_accounts(odd, moved)
