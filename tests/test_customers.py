@@ -85,6 +85,25 @@ def test_every_buyer_gets_all_that_is_left(spark):
     assert got[1] == {"N", "O", "Z"} and 2 not in got and len(got[3]) == 10 and "Z" not in got[3]
 
 
+def test_products_reach_a_group_of_buyers_once(spark):
+    rng = random.Random(4)
+    bought = {(buyer, f"P{p:02}") for buyer in range(150) for p in rng.sample(range(40), 12)}
+    alike = {f"P{p:02}": {f"P{q:02}": rng.randint(1, 64) / 64 for q in rng.sample([q for q in range(40) if q != p], 9)} for p in range(39)}
+    scores = defaultdict(float)
+    for buyer, product in bought:
+        for other, likeness in alike.get(product, {}).items():
+            scores[buyer, other] += likeness
+    ranked = defaultdict(list)
+    for (buyer, product), score in scores.items():
+        if (buyer, product) not in bought:
+            ranked[buyer].append((-score, product))
+    expected = {(buyer, p, -s) for buyer, found in ranked.items() for s, p in sorted(found)[:5]}
+    similar = [(p, q, x) for p, others in alike.items() for q, x in others.items()]
+    purchases = spark.createDataFrame(sorted(bought), "cus_id bigint, prod_code string")
+    liked = recommend.best_liked(purchases, spark.createDataFrame(similar, "prod_code string, other string, likeness double"), 5)
+    assert {tuple(r) for r in liked.collect()} == expected and liked.count() == len(expected)
+
+
 def _distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
