@@ -72,3 +72,8 @@ def test_lines_are_shuffled_three_times_for_invoice_totals(spark):
         if at < depth:
             depth, exchanges = at, exchanges + ("Exchange hashpartitioning" in line)
     assert exchanges == 3
+
+
+def test_documents_take_their_lines_last(published):
+    joins = [line for line in _plan(sales.invoice_documents(published)).splitlines() if "Join" in line]
+    assert "inv_number" in joins[0] and "LeftOuter" in joins[0]
