@@ -61,6 +61,8 @@ def test_nightly_run_writes_every_report_and_skips_them_on_rerun(spark):
     assert second == first
     folder = os.path.join(root, "sales", "reports", "night1")
     assert sorted(f for f in os.listdir(folder) if f[0] not in "._") == sorted(first)
+    parts = [f for name in first for f in os.listdir(os.path.join(folder, name)) if f.startswith("part-")]
+    assert parts and all(f.endswith(".gz") for f in parts)
     # Every file reads back equal to its report, quotes and outer spaces included.
     for name, job, params in reports.NIGHTLY_REPORTS:
         report = job(tables, **params)

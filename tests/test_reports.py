@@ -102,3 +102,12 @@ def test_products_stocked_before_bounds_and_order(tables):
     got = rows(R.products_stocked_before(tables))
     assert [r[0] for r in got] == ["SAW", "HK-9C", "NOVEND", "HK-9"]
     assert got[-1][2] == dt.date(2001, 12, 31)
+
+
+def test_a_run_of_reports_sorts_purchases_and_sums_up_invoices_once(tables):
+    with R.shared_steps(tables) as shared:
+        for name, job, params in R.NIGHTLY_REPORTS:
+            assert sorted(rows(job(shared, **params)), key=str) == sorted(rows(job(tables, **params)), key=str), name
+        for job in (R.purchase_listing, R.purchase_subtotals, R.invoice_totals, R.customer_purchase_stats):
+            assert "InMemoryTableScan" in job(shared)._jdf.queryExecution().executedPlan().toString()
+        assert [r[:2] for r in rows(R.purchase_listing(shared))] == [r[:2] for r in rows(R.purchase_listing(tables))]
