@@ -140,3 +140,11 @@ def test_a_period_of_all_invoices_changes_no_report(spark):
     assert reports.in_period(t, dt.date(1990, 1, 1), dt.date(1990, 1, 2)).inv_line.count() == 0
     default = reports.with_parameters(*[reports.DEFAULT_DESCRIPTION] * 3, reports.DEFAULT_MIN_UNITS, reports.DEFAULT_YEAR)
     assert default == reports.NIGHTLY_REPORTS
+
+
+def test_lines_of_a_period_are_looked_up_once(spark, monkeypatch):
+    given, write = [], publish._write_reports
+    monkeypatch.setattr(publish, "_write_reports", lambda spark, tables, *rest: (given.append(tables), write(spark, tables, *rest))[1])
+    publish.period_report_run(spark, sales_fixture(spark), _root(spark), "sales", "first", dt.date(2004, 1, 5), dt.date(2004, 1, 6), reports.NIGHTLY_REPORTS)
+    lines = given[0].inv_line
+    assert lines.count() == 4 and "Join" not in lines._jdf.queryExecution().executedPlan().toString()
