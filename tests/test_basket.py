@@ -82,3 +82,12 @@ def test_many_products_repeated_on_few_invoices(spark):
     assert pairs.count() == 30 * 29 // 2
     got = basket.co_purchase_components(_lines(spark, [products] * 3))
     assert {r.component for r in got.collect()} == {"P000"}
+
+
+def test_pairs_are_formed_in_parts_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(basket, "ROWS_AT_ONCE", 10)
+    parts, form = [], basket.product_pairs
+    monkeypatch.setattr(basket, "product_pairs", lambda pairs, least: (parts.append(pairs.rdd.getNumPartitions()), form(pairs, least))[1])
+    lines = _lines(spark, [["A", "B", "C", "D", "E"]] * 8)
+    assert {r.component for r in basket.co_purchase_components(lines).collect()} == {"A"}
+    assert basket.frequent_product_pairs(lines, 0.9).count() == 10 and parts == [4, 4]
