@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybook.operators import load as L
@@ -22,16 +22,15 @@ def _divided(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, Data
     """Distinct rows of a file with their numbers of copies; those with a key of their own; and the rest with a reason."""
     spec = RAW[name]
     columns = [c for c in spec.column_names if c != ARRIVAL]
-    rows = read_delimited_table(spark, path, name).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    rows = storage.materialize(rows, f"delivered-{name}")
-    keyed = rows.dropna(subset=list(spec.key))
-    shared = keyed.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").drop("rows")
-    alone = keyed.join(shared, list(spec.key), "left_anti")
+    # Divided by the first column of the key once, copies and rows of one key are found without another shuffle.
+    rows = read_delimited_table(spark, path, name).repartition(spec.key[0]).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     no_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.key])
-    refused = rows.filter(no_key).withColumn("reason", F.lit("missing"))
-    refused = refused.unionByName(keyed.join(shared, list(spec.key), "left_semi").withColumn("reason", F.lit(CONFLICT)))
+    of_key = F.count(F.lit(1)).over(Window.partitionBy(*spec.key))
+    rows = rows.withColumn("reason", F.when(no_key, F.lit("missing")).when(of_key > 1, F.lit(CONFLICT)))
+    rows = storage.materialize(rows, f"delivered-{name}", compression="zstd")
     key_text = F.concat_ws("|", *[F.col(c).cast("string") for c in spec.key])
-    return rows, alone, refused.select(key_text.alias("key_text"), "reason")
+    refused = rows.filter("reason is not null").select(key_text.alias("key_text"), "reason")
+    return rows, rows.filter("reason is null").drop("reason"), refused
 
 
 def load_delivery(spark: SparkSession, files: dict[str, str], root: str, namespace: str) -> DataFrame:
@@ -49,7 +48,7 @@ def load_delivery(spark: SparkSession, files: dict[str, str], root: str, namespa
         rows, alone, refused = _divided(spark, files[name], name)
         given = alone.withColumn(ARRIVAL, F.lit(None).cast("timestamp")) if ARRIVAL in RAW[name].column_names else alone
         loaded = load(given, *[accepted[p] for p in parents]).stored()
-        loaded.accepted.drop(ARRIVAL).write.parquet(os.path.join(folder, name))
+        loaded.accepted.drop(ARRIVAL).write.parquet(os.path.join(folder, name), compression="zstd")
         rejected = refused.union(loaded.rejected.select("key_text", "reason")).select(F.lit(name).alias("table_name"), "*")
         rejected.write.mode("append").parquet(os.path.join(folder, QUARANTINE))
         accepted[name] = spark.read.parquet(os.path.join(folder, name))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybook.operators.load import load_exports
-from tallybook.plans import publish, reports, storage
+from tallybook.plans import delivery, publish, reports, storage
 from tallybook.plans.catalog import switch_tables
 from tallybook.plans.delivery import load_delivery
 from tallybook.schema import TABLE_NAMES
@@ -148,3 +148,12 @@ def test_lines_of_a_period_are_looked_up_once(spark, monkeypatch):
     publish.period_report_run(spark, sales_fixture(spark), _root(spark), "sales", "first", dt.date(2004, 1, 5), dt.date(2004, 1, 6), reports.NIGHTLY_REPORTS)
     lines = given[0].inv_line
     assert lines.count() == 4 and "Join" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_delivery_is_shuffled_once_to_find_its_copies_and_conflicts(spark):
+    # Made-up customers: one delivered twice, one in two versions.
+    buyers = [(k, name, "Ann", None, "615", "844-2573", money("0.00")) for k, name in ((1, "Ames"), (1, "Ames"), (2, "Bell"), (2, "Ball"))]
+    rows, alone, refused = delivery._divided(spark, _delivery(spark, _root(spark), buyer=buyers)["buyer"], "buyer")
+    assert [(r.cus_id, r.copies) for r in alone.collect()] == [(1, 2)] and rows.count() == 3
+    assert [tuple(r) for r in refused.collect()] == [("2", "conflict")] * 2
+    assert all("Exchange" not in df._jdf.queryExecution().executedPlan().toString() for df in (alone, refused))
